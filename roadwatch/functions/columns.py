@@ -6,6 +6,7 @@ code generation and can be pushed into scans where Catalyst allows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column
@@ -42,6 +43,19 @@ def event_time(col: str = "time") -> Column:
     return F.timestamp_seconds(F.col(col))
 
 
+# The Unix epoch as a timestamp without time zone.
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def micros_of(col: str) -> Column:
+    """Microseconds since the epoch of a timestamp column, read as wall-clock UTC.
+
+    Works for TIMESTAMP_NTZ columns, which ``unix_micros`` does not take, and
+    does not depend on the session time zone.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col).cast("timestamp_ntz"))
+
+
 def seconds_of(ts_col: Column) -> Column:
     """Whole seconds of a timestamp column (inverse of :func:`event_time`)."""
     return F.unix_seconds(ts_col)

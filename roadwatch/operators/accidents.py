@@ -144,7 +144,7 @@ def accident_incidents(reports: DataFrame, gap_s: int = 30, **kw) -> DataFrame:
     """
     a = accidents(reports, **kw)
     a = a.withColumn("_ts", event_time("time1")).withColumn(
-        "_gap", F.make_dt_interval(secs=(F.col("time2") - F.col("time1") + F.lit(gap_s)).cast("decimal(18,6)"))
+        "_gap", F.make_interval(secs=(F.col("time2") - F.col("time1") + F.lit(gap_s)).cast("decimal(18,6)"))
     )
     g = a.groupBy("vid", "xway", "dir", "seg", "pos", F.session_window("_ts", F.col("_gap")).alias("_s")).agg(
         F.min("time1").alias("start_time"),
@@ -201,7 +201,9 @@ def accident_passers(reports: DataFrame, reach: int = 4, **kw) -> DataFrame:
 RUN_ORDER = ("time", "pos", "xway", "dir", "seg", "spd", "lane")
 
 
-def consecutive_stop_alerts(reports: DataFrame, min_reports: int = STOP_REPORTS) -> DataFrame:
+def consecutive_stop_alerts(
+    reports: DataFrame, min_reports: int = STOP_REPORTS, rows_per_block: int | None = None
+) -> DataFrame:
     """Runs of at least ``min_reports`` consecutive reports stopped at one position.
 
     Consecutive means adjacent in the vehicle's report order over all its
@@ -209,7 +211,7 @@ def consecutive_stop_alerts(reports: DataFrame, min_reports: int = STOP_REPORTS)
     number come from the blocked scans, which split a hot vehicle id.
     """
     valid = reports.where(all_not_null(REPORT_FIELDS)).select(*REPORT_FIELDS)
-    blocked = assign_blocks(valid, ["vid"], RUN_ORDER)
+    blocked = assign_blocks(valid, ["vid"], "time", rows_per_block)
     prev = with_previous(blocked, ["vid"], RUN_ORDER, ["spd", "xway", "dir", "pos"])
     stopped = F.col("spd") == 0
     continues = (

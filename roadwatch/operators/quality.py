@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import all_not_null, floor_div
+from roadwatch.functions.columns import all_not_null, floor_div, micros_of
 from roadwatch.operators.scans import earlier_max
 from roadwatch.schema import REPORT_FIELDS
 
@@ -29,25 +29,25 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*REPORT_FIELDS).agg(F.min("arrived").alias("arrived"))
 
 
-def with_vehicle_disorder(reports: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def with_vehicle_disorder(reports: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Add ``behind``: the greatest time among the same vehicle's reports that
     arrived strictly earlier, minus this report's time (null if none arrived earlier)."""
-    d = reports.withColumn("_arrived_us", F.unix_micros("arrived"))
-    d = earlier_max(d, ["vid"], "_arrived_us", "time", "_frontier", n_blocks)
+    d = reports.withColumn("_arrived_us", micros_of("arrived"))
+    d = earlier_max(d, ["vid"], "_arrived_us", "time", "_frontier", rows_per_block)
     return d.withColumn("behind", F.col("_frontier") - F.col("time")).drop("_arrived_us", "_frontier")
 
 
-def out_of_order_reports(reports: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def out_of_order_reports(reports: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Reports that arrived after a later-timed report of the same vehicle."""
-    d = with_vehicle_disorder(reports.select("time", "vid", "seg", "arrived"), n_blocks)
+    d = with_vehicle_disorder(reports.select("time", "vid", "seg", "arrived"), rows_per_block)
     return d.where(F.col("behind") > 0).select("time", "vid", "seg", "arrived", "behind")
 
 
-def with_disorder(reports: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def with_disorder(reports: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Add ``disorder``: how far the report trails the greatest time of all reports
     that arrived strictly earlier (0 when it does not trail or nothing came earlier)."""
-    d = reports.withColumn("_arrived_us", F.unix_micros("arrived"))
-    d = earlier_max(d, [], "_arrived_us", "time", "_frontier", n_blocks)
+    d = reports.withColumn("_arrived_us", micros_of("arrived"))
+    d = earlier_max(d, [], "_arrived_us", "time", "_frontier", rows_per_block)
     return d.withColumn(
         "disorder", F.greatest(F.coalesce(F.col("_frontier") - F.col("time"), F.lit(0)), F.lit(0))
     ).drop("_arrived_us", "_frontier")
@@ -64,12 +64,12 @@ DISORDER_BUCKETS = (
 )
 
 
-def disorder_profile(reports: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def disorder_profile(reports: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """How far reports trail the event-time frontier on arrival, in six buckets.
 
     Always six rows; empty buckets have zero reports and a null maximum.
     """
-    d = with_disorder(reports.select("time", "arrived"), n_blocks)
+    d = with_disorder(reports.select("time", "arrived"), rows_per_block)
     label = None
     for name, lo, hi in DISORDER_BUCKETS:
         cond = F.col("disorder") >= lo if hi is None else F.col("disorder").between(lo, hi)

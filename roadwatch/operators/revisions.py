@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import floor_div
+from roadwatch.functions.columns import EPOCH, floor_div, micros_of
 from roadwatch.operators.sessions import (
     AVG_SPEED_FINE_COLUMNS,
     avg_speed_fine_rows,
@@ -36,8 +36,8 @@ RUN_EVERY_S = 3600
 
 def first_run(run_start: dt.datetime = RUN_START, every_s: int = RUN_EVERY_S):
     """The first run that sees a report: 1 + whole periods from ``run_start`` to ``arrived``, at least 1."""
-    start_us = F.unix_micros(F.lit(run_start).cast("timestamp"))
-    periods = floor_div(F.unix_micros("arrived") - start_us, every_s * 1_000_000)
+    start_us = int((run_start - EPOCH).total_seconds()) * 1_000_000
+    periods = floor_div(micros_of("arrived") - F.lit(start_us), every_s * 1_000_000)
     return F.greatest(periods + 1, F.lit(1)).cast("int")
 
 

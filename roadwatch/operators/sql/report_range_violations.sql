@@ -10,6 +10,6 @@ WITH c AS (
     CASE WHEN pos NOT BETWEEN 0 AND 160899 THEN 'pos' END,
     CASE WHEN spd < 0 OR spd > 200 THEN 'spd' END,
     CASE WHEN seg <> CAST(FLOOR(pos / 1609.0) AS BIGINT) THEN 'seg_mismatch' END
-  ], x -> x IS NOT NULL) AS problems FROM vehicle_reports
+  ], lambda x: x IS NOT NULL) AS problems FROM vehicle_reports
 )
 SELECT * FROM c WHERE len(problems) > 0

@@ -8,5 +8,5 @@ SELECT vid, v.plate, CASE WHEN cls IN ('car', 'van', 'truck', 'bus', 'motorcycle
        list_filter([CASE WHEN v.plate IS NULL THEN 'plate_missing' END,
                     CASE WHEN holders > 1 THEN 'plate_shared' END,
                     CASE WHEN cls IS NULL OR cls NOT IN ('car', 'van', 'truck', 'bus', 'motorcycle') THEN 'class_missing' END,
-                    CASE WHEN axles IS NULL THEN 'axles_missing' END], x -> x IS NOT NULL) AS problems
+                    CASE WHEN axles IS NULL THEN 'axles_missing' END], lambda x: x IS NOT NULL) AS problems
 FROM v LEFT JOIN h ON v.plate = h.plate
