@@ -188,29 +188,33 @@ def zone_segments(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_table_reports(reports: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_table_reports(reports: DataFrame, zones: DataFrame, passthrough: str | None = None) -> DataFrame:
     """Valid reports paired with every zone they fall in (zones may overlap).
 
     The zone table is a small fixed dimension (a few zones of at most a hundred
     segments each), so its segment list is broadcast and the report side is
-    joined on ``seg`` without a shuffle.
+    joined on ``seg`` without a shuffle.  Rows flagged by ``passthrough`` pair
+    with every zone segment; they only move event time.
     """
     segs = F.broadcast(zone_segments(zones).drop("name"))
-    valid = reports.where(all_not_null(REPORT_FIELDS))
+    valid = _filtered(reports, all_not_null(REPORT_FIELDS), passthrough)
     cond = (
         (valid["seg"] == segs["zone_seg"])
         & (segs["zone_xway"].isNull() | (segs["zone_xway"] == valid["xway"]))
         & (segs["zone_dir"].isNull() | (segs["zone_dir"] == valid["dir"]))
     )
+    if passthrough is not None:
+        cond = cond | valid[passthrough]
     return valid.join(segs, cond, "inner").drop("zone_seg", "zone_xway", "zone_dir")
 
 
 def zone_table_sessions(
     reports: DataFrame, zones: DataFrame, gap_s: int = SESSION_GAP_S,
     ramp_lanes: Sequence[int] = RAMP_LANES, watermark_delay: str | None = None,
+    passthrough: str | None = None,
 ) -> DataFrame:
     """Sessions per zone and vehicle, each zone on its own reports."""
-    paired = zone_table_reports(reports, zones)
+    paired = zone_table_reports(reports, zones, passthrough)
     aggs = [
         F.min("time").alias("time1"),
         F.max("time").alias("time2"),
@@ -220,7 +224,10 @@ def zone_table_sessions(
         F.coalesce(F.bool_or(F.col("lane").isin(*ramp_lanes)), F.lit(False)).alias("used_ramp"),
         F.count(F.lit(1)).alias("n_reports"),
     ]
+    if passthrough is not None:
+        aggs.append(F.max(passthrough).alias(passthrough))
     s = session_summary(paired, ("zone_id", "limit_mph", "vid"), gap_s, aggs, watermark_delay)
+    s = _drop_flagged(s, passthrough)
     return s.select(
         "zone_id", "limit_mph", "vid", "time1", "time2", "min_pos", "max_pos",
         F.col("_last.xway").alias("xway"), F.col("_last.dir").alias("dir"), "used_ramp", "n_reports",
