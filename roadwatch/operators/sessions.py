@@ -188,24 +188,49 @@ def zone_segments(zones: DataFrame) -> DataFrame:
     )
 
 
+# Zone-segment rows up to which the zone side is broadcast (a few MB); beyond
+# it the join is shuffled on the segment key instead.
+MAX_BROADCAST_ZONE_SEGMENTS = 100_000
+
+
 def zone_table_reports(reports: DataFrame, zones: DataFrame, passthrough: str | None = None) -> DataFrame:
     """Valid reports paired with every zone they fall in (zones may overlap).
 
-    The zone table is a small fixed dimension (a few zones of at most a hundred
-    segments each), so its segment list is broadcast and the report side is
-    joined on ``seg`` without a shuffle.  Rows flagged by ``passthrough`` pair
-    with every zone segment; they only move event time.
+    An equi-join on the segment.  The zone table is a configuration dimension,
+    usually a few zones of at most a hundred segments each; its segment rows
+    are counted first (a tiny job over the zone table alone) and broadcast
+    when they are few, so the report side is joined without a shuffle.  A
+    larger zone table is joined by shuffling both sides on the segment key,
+    with adaptive execution splitting any hot segment.  Rows flagged by
+    ``passthrough`` pair once with every zone through a key of their own;
+    they only move event time.
     """
-    segs = F.broadcast(zone_segments(zones).drop("name"))
+    segs = zone_segments(zones).drop("name").withColumn("_marker", F.lit(False))
+    if passthrough is not None:
+        per_zone = zones.select(
+            "zone_id", "limit_mph", F.lit(None).cast("int").alias("zone_xway"),
+            F.lit(None).cast("int").alias("zone_dir"), F.lit(0).alias("zone_seg"), F.lit(True).alias("_marker"),
+        )
+        segs = segs.unionByName(per_zone)
+    if segs.count() <= MAX_BROADCAST_ZONE_SEGMENTS:
+        segs = F.broadcast(segs)
     valid = _filtered(reports, all_not_null(REPORT_FIELDS), passthrough)
+    is_marker = F.col(passthrough) if passthrough is not None else F.lit(False)
+    valid = valid.withColumn("_marker", is_marker).withColumn(
+        "_seg_key", F.when(F.col("_marker"), F.lit(0)).otherwise(F.col("seg"))
+    )
     cond = (
-        (valid["seg"] == segs["zone_seg"])
-        & (segs["zone_xway"].isNull() | (segs["zone_xway"] == valid["xway"]))
-        & (segs["zone_dir"].isNull() | (segs["zone_dir"] == valid["dir"]))
+        (valid["_seg_key"] == segs["zone_seg"])
+        & (valid["_marker"] == segs["_marker"])
+        & (
+            valid["_marker"]
+            | (
+                (segs["zone_xway"].isNull() | (segs["zone_xway"] == valid["xway"]))
+                & (segs["zone_dir"].isNull() | (segs["zone_dir"] == valid["dir"]))
+            )
+        )
     )
-    if passthrough is not None:
-        cond = cond | valid[passthrough]
-    return valid.join(segs, cond, "inner").drop("zone_seg", "zone_xway", "zone_dir")
+    return valid.join(segs, cond, "inner").drop("zone_seg", "zone_xway", "zone_dir", "_marker", "_seg_key")
 
 
 def zone_table_sessions(
