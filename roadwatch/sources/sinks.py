@@ -85,16 +85,24 @@ def write_csv_file(df: DataFrame, folder: str, name: str) -> str:
     target = jvm.org.apache.hadoop.fs.Path(out_dir, name)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, True)
     if parts:
-        fs.rename(parts[0], target)
+        _replace(spark, parts[0], target)
     else:
         fs.create(target, True).close()
     fs.delete(staged, True)
     return target.toString()
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Rename ``source`` onto ``target`` in one step, replacing the previous file of that name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(source, target, rename_options)
+
+
 def write_csv_folder(df: DataFrame, folder: str) -> None:
     """Write ``df`` as headerless CSV part files in parallel, replacing the folder."""
     csv_ready(df).write.mode("overwrite").option("header", "false").csv(folder)
