@@ -9,7 +9,8 @@ row is lost, written twice or retracted, and window and session state is
 restored from the checkpoint.
 
 Run it as ``python -m roadwatch.streaming.job INPUT OUTPUT CHECKPOINTS``,
-where INPUT is a folder that report Parquet files land in.
+where INPUT is a folder that report Parquet files land in, or with ``--text``
+a folder that raw feed text files land in.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from roadwatch.operators.enforcement import tag_results
 from roadwatch.schema import ACCIDENT, AVG_SPEED_FINE, SPEED_FINE
 from roadwatch.sources.sinks import csv_ready, read_csv_result
 from roadwatch.streaming.queries import DEFAULT_DELAY, stream_accidents, stream_avg_speed_fines, stream_speed_fines
-from roadwatch.streaming.replay import read_report_replay
+from roadwatch.streaming.sources import read_feed_text, read_report_files
 
 # Sink names: one output folder and one checkpoint folder each.
 SPEED_SINK = "speedfines"
@@ -97,14 +98,15 @@ def read_sinks(spark: SparkSession, output: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Speed fines, average-speed fines and accidents from a report stream.")
-    parser.add_argument("input", help="folder that report Parquet files land in")
+    parser.add_argument("input", help="folder that report Parquet files (or, with --text, feed text files) land in")
     parser.add_argument("output", help="folder for the speedfines, avgspeedfines and accidents sinks")
     parser.add_argument("checkpoint", help="folder for the three sinks' checkpoints")
     parser.add_argument("--delay", default=DEFAULT_DELAY, help="watermark delay, e.g. '30 seconds'")
     parser.add_argument("--every", default=None, help="run continuously with this trigger interval")
+    parser.add_argument("--text", action="store_true", help="the input holds raw feed text; a malformed line stops the job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("traffic-fines-stream").getOrCreate()
-    stream = read_report_replay(spark, args.input)
+    stream = read_feed_text(spark, args.input) if args.text else read_report_files(spark, args.input)
     await_all(start_traffic_fines_stream(stream, args.output, args.checkpoint, args.delay,
                                          processing_time=args.every))
     return 0

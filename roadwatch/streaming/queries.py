@@ -63,6 +63,14 @@ def stream_zone_avg_speed_fines(stream: DataFrame, zones: DataFrame, delay: str
 
 _ORDER = list(REPORT_ORDER)
 
+# The accident rule's event time is shifted forward by this many seconds (a
+# whole number of days).  In a stream's first micro-batch the watermark is the
+# epoch, and the grouped-state operator drops rows at or before the watermark
+# as late, so a report at time 0 would be lost; shifted, no report time near
+# the epoch is.  Windows come from the integer ``time``; only the watermark and
+# the timeouts see the shift.
+EVENT_TIME_SHIFT_S = 11_574 * 86_400
+
 
 def _first_rows(n: int, size_s: int):
     """Group function keeping the ``n`` first stopped reports of a (vehicle, window)."""
@@ -79,7 +87,7 @@ def _first_rows(n: int, size_s: int):
                      "seg": [s1], "dir": [d1], "pos": [p1]}
                 )
             return
-        end_ms = (start + size_s) * 1000
+        end_ms = (start + size_s + EVENT_TIME_SHIFT_S) * 1000
         marker = vid < 0
         rows = json.loads(state.get[0]) if state.exists else []
         for pdf in batches:
@@ -115,7 +123,7 @@ def stream_accidents(
     rows = (
         stopped.select(*REPORT_ORDER, "vid", END_MARKER)
         .withColumn("window_start", F.explode(window_starts(size_s, slide_s)))
-        .withColumn("_ts", event_time("time"))
+        .withColumn("_ts", F.timestamp_seconds(F.col("time") + F.lit(EVENT_TIME_SHIFT_S)))
         .withWatermark("_ts", delay)
     )
     state_schema = T.StructType([T.StructField("rows", T.StringType())])
