@@ -83,7 +83,8 @@ def disorder_profile(reports: DataFrame, rows_per_block: int | None = None) -> D
         F.broadcast(buckets)
         .join(counted, "bucket", "left")
         .select("bucket", F.coalesce("n_reports", F.lit(0)).alias("n_reports"), "max_disorder", "_i")
-        .orderBy("_i")
+        .coalesce(1)
+        .sortWithinPartitions("_i")
         .drop("_i")
     )
 
