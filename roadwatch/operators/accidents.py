@@ -154,18 +154,16 @@ def accident_incidents(reports: DataFrame, gap_s: int = 30, **kw) -> DataFrame:
     return g.select("vid", "xway", "dir", "seg", "pos", "start_time", "end_time", "n_alerts")
 
 
-def accident_passers(reports: DataFrame, reach: int = 4, **kw) -> DataFrame:
-    """Vehicles that drove toward an incident while it lasted.
-
-    Upstream of an incident are segments seg - reach .. seg in direction 0
-    and seg .. seg + reach in direction 1.  Each incident is expanded to one
-    row per upstream segment and minute it spans, and joined to the reports on
-    (xway, dir, seg, minute): an equi-join whose keys spread a busy road over
-    many tasks, with the exact time condition checked after the key match.
-    A report falls in one minute, so it meets each incident at most once.
+def incident_upstream(incidents: DataFrame, reach: int = 4) -> DataFrame:
+    """One row per incident, upstream segment and minute it spans.
+
+    Upstream of an incident are segments seg - reach .. seg in direction 0 and
+    seg .. seg + reach in direction 1.  Columns i_vid, i_xway, i_dir, i_seg,
+    i_pos, start_time, end_time, up_seg, up_minute.  An incident gives
+    (reach + 1) rows per minute it lasts, so the expansion grows with the
+    incidents, not with the reports.
     """
-    inc = accident_incidents(reports, **kw)
-    up = inc.select(
+    return incidents.select(
         F.col("vid").alias("i_vid"), F.col("xway").alias("i_xway"), F.col("dir").alias("i_dir"),
         F.col("seg").alias("i_seg"), F.col("pos").alias("i_pos"), "start_time", "end_time",
         F.explode(
@@ -175,6 +173,44 @@ def accident_passers(reports: DataFrame, reach: int = 4, **kw) -> DataFrame:
     ).withColumn(
         "up_minute", F.explode(F.sequence(floor_div("start_time", 60), floor_div("end_time", 60)))
     )
+
+
+def accident_segment_warnings(reports: DataFrame, reach: int = 4, **kw) -> DataFrame:
+    """Segment-minutes upstream of an active accident incident: where warnings would be sent.
+
+    One row per (xway, dir, seg, minute) with at least one incident lasting
+    into that minute within ``reach`` segments downstream: n_incidents counts
+    those incidents, n_vehicles the distinct vehicles with a valid report in
+    that segment and minute (0 when none), the ones a warning would reach.
+    Both sides are aggregated before they meet, so the join pairs one row per
+    segment-minute on each side.
+    """
+    up = incident_upstream(accident_incidents(reports, **kw), reach)
+    warnings = up.groupBy(
+        F.col("i_xway").alias("xway"), F.col("i_dir").alias("dir"),
+        F.col("up_seg").alias("seg"), F.col("up_minute").alias("minute"),
+    ).agg(F.count(F.lit(1)).alias("n_incidents"))
+    traffic = (
+        reports.where(all_not_null(REPORT_FIELDS))
+        .groupBy("xway", "dir", "seg", floor_div("time", 60).alias("minute"))
+        .agg(F.count_distinct("vid").alias("n_vehicles"))
+    )
+    keys = ["xway", "dir", "seg", "minute"]
+    return warnings.join(traffic, keys, "left").select(
+        *keys, "n_incidents", F.coalesce(F.col("n_vehicles"), F.lit(0)).alias("n_vehicles")
+    )
+
+
+def accident_passers(reports: DataFrame, reach: int = 4, **kw) -> DataFrame:
+    """Vehicles that drove toward an incident while it lasted.
+
+    Each incident is expanded to one row per upstream segment and minute it
+    spans (:func:`incident_upstream`), and joined to the reports on
+    (xway, dir, seg, minute): an equi-join whose keys spread a busy road over
+    many tasks, with the exact time condition checked after the key match.
+    A report falls in one minute, so it meets each incident at most once.
+    """
+    up = incident_upstream(accident_incidents(reports, **kw), reach)
     valid = (
         reports.where(all_not_null(REPORT_FIELDS))
         .select("time", "vid", "xway", "dir", "seg")

@@ -93,6 +93,10 @@ def accident_passers(spark, folder):
     return acc.accident_passers(_r(spark, folder))
 
 
+def accident_segment_warnings(spark, folder):
+    return acc.accident_segment_warnings(_r(spark, folder))
+
+
 def traffic_fines_from_reports(spark, folder):
     return job.traffic_fines(_r(spark, folder))
 

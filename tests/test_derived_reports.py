@@ -243,3 +243,23 @@ def test_vehicle_day_summary(reports):
         "n_speed_fines", "n_avg_speed_fines", "n_accidents"])
     assert got == expected
     assert 11 not in {r[0] for r in got} and 12 not in {r[0] for r in got}
+
+
+def test_accident_segment_warnings(reports):
+    incidents = [r.asDict() for r in acc.accident_incidents(reports).collect()]
+    valid = _valid(_made_up_reports())
+    n_incidents = Counter()
+    for inc in incidents:
+        segs = range(inc["seg"] - 4, inc["seg"] + 1) if inc["dir"] == 0 else range(inc["seg"], inc["seg"] + 5)
+        for seg in segs:
+            for minute in range(inc["start_time"] // 60, inc["end_time"] // 60 + 1):
+                n_incidents[(inc["xway"], inc["dir"], seg, minute)] += 1
+    vehicles = defaultdict(set)
+    for (t, vid, spd, xway, lane, d, seg, pos) in valid:
+        vehicles[(xway, d, seg, t // 60)].add(vid)
+    expected = sorted((*k, n, len(vehicles[k])) for k, n in n_incidents.items())
+    got = _tuples(acc.accident_segment_warnings(reports),
+                  ["xway", "dir", "seg", "minute", "n_incidents", "n_vehicles"])
+    assert got == expected
+    # vid 9 drives upstream of vid 1's stop in its first minutes.
+    assert any(r[:4] == (0, 0, 0, 1) and r[5] >= 1 for r in got)
