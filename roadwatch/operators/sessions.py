@@ -305,3 +305,26 @@ def vehicle_trips(reports: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
         F.col("_last.seg").alias("last_seg"), F.col("_last.pos").alias("last_pos"),
         "max_spd",
     )
+
+
+def vehicle_segment_travel_times(reports: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """One row per vehicle visit to a road segment, with entry, exit and time spent.
+
+    A visit is a session of a vehicle's valid reports on one (xway, dir, seg)
+    with no silence over ``gap_s`` seconds; leaving the segment and coming
+    back after a longer silence starts a new visit.  travel_s is the time from
+    the first to the last report of the visit, so a visit seen once has 0.
+    Grouping by the segment as well as the vehicle spreads a shared id over
+    every segment it reports from.
+    """
+    valid = reports.where(all_not_null(REPORT_FIELDS))
+    aggs = [
+        F.min("time").alias("entry_time"),
+        F.max("time").alias("exit_time"),
+        F.count(F.lit(1)).alias("n_reports"),
+    ]
+    v = session_summary(valid, ("vid", "xway", "dir", "seg"), gap_s, aggs)
+    return v.select(
+        "vid", "xway", "dir", "seg", "entry_time", "exit_time", "n_reports",
+        (F.col("exit_time") - F.col("entry_time")).alias("travel_s"),
+    )

@@ -119,6 +119,10 @@ def vehicle_trips(spark, folder):
     return sessions.vehicle_trips(_r(spark, folder))
 
 
+def vehicle_segment_travel_times(spark, folder):
+    return sessions.vehicle_segment_travel_times(_r(spark, folder))
+
+
 def vehicle_last_position(spark, folder):
     return vehicles.vehicle_last_position(_r(spark, folder))
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import enforcement, registry, vehicles
-from roadwatch.operators.sessions import avg_speed_fines, vehicle_trips
+from roadwatch.operators.sessions import avg_speed_fines, vehicle_segment_travel_times, vehicle_trips
 from roadwatch.operators.speed import speed_fines
 from roadwatch.plans import job
 from roadwatch.schema import POSITION_REPORT
@@ -263,3 +263,30 @@ def test_accident_segment_warnings(reports):
     assert got == expected
     # vid 9 drives upstream of vid 1's stop in its first minutes.
     assert any(r[:4] == (0, 0, 0, 1) and r[5] >= 1 for r in got)
+
+
+def _visits_by_hand(rows, gap=60):
+    per_key = defaultdict(list)
+    for (t, vid, spd, xway, lane, d, seg, pos) in _valid(rows):
+        per_key[(vid, xway, d, seg)].append(t)
+    out = []
+    for key, times in per_key.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > gap:
+                out.append((*key, start, prev, n, prev - start))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.append((*key, start, prev, n, prev - start))
+    return sorted(out)
+
+
+def test_vehicle_segment_travel_times(reports):
+    got = _tuples(vehicle_segment_travel_times(reports), [
+        "vid", "xway", "dir", "seg", "entry_time", "exit_time", "n_reports", "travel_s"])
+    assert got == _visits_by_hand(_made_up_reports())
+    # vid 7's four reports 200 s apart on one segment are four visits.
+    assert sum(1 for r in got if r[0] == 7) == 4
