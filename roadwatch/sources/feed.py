@@ -75,7 +75,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     'out_of_range'), ``bad_field`` (1-based, null unless a field decided) and
     the eight typed fields, null unless the line is valid.
     """
-    lines = lines.withColumn("_fields", line_fields(F.col("line")))
+    # The fields come out of a one-element generator: a filter on the verdict
+    # (valid lines only, bad lines only) then stays above it and reads the
+    # split fields as a column, instead of Catalyst inlining the translate,
+    # regex and split into the pushed-down predicate once per field check.
+    lines = lines.select("*", F.inline(F.array(F.struct(line_fields(F.col("line")).alias("_fields")))))
     fields = F.col("_fields")
     checks = _field_checks(fields)
     enough = F.size(fields) >= 8
