@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
@@ -33,3 +34,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
