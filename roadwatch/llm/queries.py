@@ -11,6 +11,7 @@ from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
+from roadwatch.llm.vector_dedup import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.93 or more, their links and groups."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
