@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
+from roadwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from roadwatch.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -45,3 +46,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.93 or more, their links and groups."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def _held_out() -> Column:
+    """A third of the documents, never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Word scores learned from the labelled documents outside the held-out third."""
+    labels = _table(spark, folder, "labels").where(~_held_out())
+    return fit_toxicity(_table(spark, folder, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; predicted marks scores of 0.7 or more."""
+    scored = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages"
+    )
