@@ -92,6 +92,7 @@ def _branches(sets: DataFrame) -> DataFrame:
     ended = []
     for level in range(1, LEVELS + 1):
         size = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("hub")).where("size > 1")
+        size = written(size, "nodes")  # so that the join may split a node with very many documents
         rows = written(rows.join(size, "node"), "branches")
         small = F.col("size") <= (SMALL_NODE if level < LEVELS else 1 << 62)
         ended.append(rows.where(small).select("node", "doc", "hub"))

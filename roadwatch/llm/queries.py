@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.line_dedup import remove_repeated_passages
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.quality import quality_rules
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
 from roadwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -65,3 +67,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages"
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts, distances from the language, and the verdict for every document."""
+    return quality_rules(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier document has too."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))
