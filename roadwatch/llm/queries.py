@@ -7,15 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.licenses import scan_licenses
 from roadwatch.llm.line_dedup import remove_repeated_passages
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.pieces import decode_pieces, encode_pieces
 from roadwatch.llm.quality import quality_rules
+from roadwatch.llm.section_tokens import count_section_tokens
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
 from roadwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from roadwatch.llm.vector_dedup import near_duplicate_vectors
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -63,9 +69,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document; predicted marks scores of 0.7 or more."""
-    scored = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    scored = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), toxicity_model(spark, folder))
     return scored.select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages"
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages"
     )
 
 
@@ -77,3 +83,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier document has too."""
     return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", restored.alias("restored"))
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each line of every document takes up."""
+    return count_section_tokens(_table(spark, folder, "documents"), _tokenizer(), ["text"])

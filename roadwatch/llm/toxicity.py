@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.llm.shared import written
 
@@ -181,27 +182,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, score, passages) for every row: the probability that the text is toxic, and its significant passages.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """docs with score, the probability that the text is toxic, and passages, its significant passages.
 
     A passage is given by its first and last word (runs of letters and digits,
     counted from 0) and its sum of log-odds.  A null text counts as empty, and an
-    empty text gets the score of a text in which nothing stands out.
+    empty text gets the score of a text in which nothing stands out.  Columns of
+    these names that docs already has are replaced.
     """
+    docs = docs.drop("score", "passages")
+    at, limit = docs.columns.index(text), -math.log(SIGNIFICANT)
+    kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("sum", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, passages = [], []
-            for text in batch.column(1).to_pylist():
-                words = words_of(text)
+            for content in batch.column(at).to_pylist():
+                words = words_of(content)
                 segments = model.segments(words)
                 best = max((s for _, _, s in segments), default=0.0)
                 scores.append(model.probability(model.surprise(best, len(words))))
-                limit = -math.log(SIGNIFICANT)
-                passages.append([{"first_word": a, "last_word": b, "sum": s} for a, b, s in segments if model.surprise(s, len(words)) >= limit])
-            kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("sum", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, kind)], ["doc_id", "score", "passages"])
-
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        score, "doc_id bigint, score double, passages array<struct<first_word: bigint, last_word: bigint, sum: double>>"
-    )
+                found = [(a, b, s) for a, b, s in segments if model.surprise(s, len(words)) >= limit]
+                passages.append([{"first_word": a, "last_word": b, "sum": s} for a, b, s in found])
+            columns = [*batch.columns, pa.array(scores, pa.float64()), pa.array(passages, kind)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "score", "passages"])
+
+    added = T.StructType().add("score", "double").add("passages", "array<struct<first_word: bigint, last_word: bigint, sum: double>>")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added.fields]))
