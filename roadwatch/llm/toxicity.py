@@ -207,5 +207,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             columns = [*batch.columns, pa.array(scores, pa.float64()), pa.array(passages, kind)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "score", "passages"])
 
-    added = T.StructType().add("score", "double").add("passages", "array<struct<first_word: bigint, last_word: bigint, sum: double>>")
+    added = T.StructType.fromDDL("score double, passages array<struct<first_word: bigint, last_word: bigint, sum: double>>")
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added.fields]))
