@@ -29,9 +29,10 @@ from roadwatch.llm.words import gram_hashes, mix, slices, word_hashes
 
 #: Minwise shingles kept of each document; every level of every tree divides by one of them.
 ORDERS = 64
-#: Independent trees, and the levels at which a branch ends however many documents share it.  With 24 trees of 6
-#: levels, a pair with similarity 0.85 that no level parts from the others is missed 7 times in 10,000.
-TREES, LEVELS = 24, 6
+#: Independent trees, and the levels at which a branch ends however many documents share it.  Most branches end at the
+#: first; there, 24 trees miss no pair with similarity 0.8 in 10**16.  Within a large family of near copies, where
+#: branches go down all levels, they find 995 in 1,000 of the pairs with similarity 0.85 that the hub doesn't join.
+TREES, LEVELS = 24, 10
 #: Members up to which a branch ends.
 SMALL_NODE = 12
 
@@ -61,26 +62,32 @@ def _minwise(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document with words: the size and a 128-bit fingerprint of its set, and its minwise shingles."""
+    """Per document: the size of its set and, unless that is empty, a 128-bit fingerprint of it and its minwise shingles.
+
+    sketch has the last byte of each minwise shingle, to estimate similarities by.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, minwise = [], [], []
+            sizes, marks, minwise, sketches = [], [], [], []
             for s in _shingle_sets(batch.column(1), shingle):
                 sizes.append(len(s))
                 mark = np.array([mix(s).sum(), mix(s ^ _SEEDS[0]).sum()], "<u8")
                 marks.append(mark.tobytes() if len(s) else None)
-                minwise.append(_minwise(s).view(np.int64) if len(s) else None)
+                least = _minwise(s) if len(s) else None
+                minwise.append(least.view(np.int64) if len(s) else None)
+                sketches.append(least.astype(np.uint8).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(minwise, pa.list_(pa.int64()))],
-                ["doc", "n", "set_id", "minwise"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
+                 pa.array(minwise, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc", "n", "set_id", "minwise", "sketch"],
             )
 
-    return docs.mapInArrow(sign, "doc bigint, n bigint, set_id binary, minwise array<bigint>")
+    return docs.mapInArrow(sign, "doc bigint, n bigint, set_id binary, minwise array<bigint>, sketch binary")
 
 
 def _branches(sets: DataFrame) -> DataFrame:
-    """(node, doc, hub) for the nodes at which branches end; hub is the node's first document."""
+    """(node, doc, hub) for the nodes at which branches end."""
     draw = np.random.default_rng(31)
     orders = [[t, *draw.choice([k for k in range(ORDERS) if k != t], LEVELS - 1, replace=False).tolist()] for t in range(TREES)]
 
@@ -89,13 +96,14 @@ def _branches(sets: DataFrame) -> DataFrame:
         return rows.select(F.xxhash64("node", F.get("minwise", order)).alias("node"), "tree", "doc")
 
     rows = divided(sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumn("node", F.col("tree")), 0)
-    ended = []
+    ended, shared = [], None
     for level in range(1, LEVELS + 1):
-        size = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("hub")).where("size > 1")
-        size = written(size, "nodes")  # so that the join may split a node with very many documents
+        # A table of its own, so that the join may split a node with very many documents.
+        size = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "nodes")
         rows = written(rows.join(size, "node"), "branches")
+        shared = shared or written(rows.groupBy("doc").agg(F.sum(F.log("size")).cast("float").alias("shared")), "shared")
         small = F.col("size") <= (SMALL_NODE if level < LEVELS else 1 << 62)
-        ended.append(rows.where(small).select("node", "doc", "hub"))
+        ended.append(rows.where(small).select("node", "doc"))
         large = rows.where(~small).select("node", "tree", "doc")
         if level == LEVELS or large.isEmpty():
             break
@@ -103,27 +111,32 @@ def _branches(sets: DataFrame) -> DataFrame:
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
-    return out
+    most = out.join(shared, "doc").groupBy("node").agg(F.max(F.struct("shared", (-F.col("doc")).alias("doc"))).alias("most"))
+    hubs = written(most.select("node", (-F.col("most.doc")).alias("hub")), "hubs")
+    return written(out.join(hubs, "node"), "branches")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of documents whose sets are similar enough.
+def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(a, b, linked, low, high) for the pairs (a, b) of documents: whether they are similar, and bounds of their distance.
 
     The share of equal minwise shingles rules out pairs far below the threshold
-    (by over six standard deviations); full sets decide on the others.
+    (by five standard deviations); full sets decide on the others.
     """
-    enough = int(ORDERS * (percent / 100 - 6.5 * (percent / 100 * (1 - percent / 100) / ORDERS) ** 0.5))
+    enough = int(ORDERS * (percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / ORDERS) ** 0.5))
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (batch.column(k).flatten().to_numpy().reshape(-1, ORDERS) for k in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= enough))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, ORDERS) for k in (2, 3))
+            equal = pa.array((x == y).sum(axis=1), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], equal], ["a", "b", "equal"])
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = zip(*(map(_unpacked, batch.column(k)) for k in (2, 3)))
             both = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
-            yield batch.select(["a", "b"]).filter(pa.array([100 * n >= percent * (total - n) for n, total in both], pa.bool_()))
+            linked = pa.array([100 * n >= percent * (total - n) for n, total in both], pa.bool_())
+            distance = pa.array([1 - n / (total - n) for n, total in both], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], linked, distance, distance], ["a", "b", "linked", "low", "high"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,10 +148,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, p
             pairs = pairs.join(table.select(F.col("doc").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
-    pairs = written(beside(pairs.distinct(), sets, "minwise").mapInArrow(likely, "a bigint, b bigint"), "pairs")
-    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    pairs = written(beside(pairs.distinct(), sets, "sketch").mapInArrow(estimate, "a bigint, b bigint, equal bigint"), "pairs")
+    close = pairs.where(F.col("equal") >= enough)
+    asked = close.select(F.col("a").alias("doc")).union(close.select("b")).distinct()
     packed = written(docs.join(asked, "doc", "left_semi").mapInArrow(pack, "doc bigint, shingles binary"), "sets")
-    return beside(pairs, packed, "shingles").mapInArrow(share, "a bigint, b bigint")
+    exact = beside(close, packed, "shingles").mapInArrow(measure, "a bigint, b bigint, linked boolean, low double, high double")
+    far, slack = 1 - F.col("equal") / ORDERS, 5 * 0.5 / ORDERS**0.5
+    return exact.unionByName(pairs.where(F.col("equal") < enough).select(
+        "a", "b", F.lit(False).alias("linked"), (far - slack).alias("low"), (far + slack).alias("high")
+    ))
 
 
 def _unpacked(value: pa.Scalar) -> np.ndarray:
@@ -158,20 +176,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = written(_signatures(docs, shingle), "signatures")
     first = signed.where("set_id is not null and doc is not null").groupBy("set_id").agg(F.min("doc").alias("rep"))
-    sets = written(signed.join(first, ["set_id"]).where("doc = rep").select("doc", "minwise").dropDuplicates(["doc"]), "sets")
+    sets = written(signed.join(first, ["set_id"]).where("doc = rep").select("doc", "minwise", "sketch").dropDuplicates(["doc"]), "sets")
 
     branches = _branches(sets)
-    near_first = branches.where("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
-    links = written(_similar(near_first, sets, docs, shingle, percent), "links")
-    groups = written(connected_components(links), "groups")
+    to_hub = [F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")]
+    compared = written(_compared(branches.where("doc <> hub").select(*to_hub), sets, docs, shingle, percent), "compared")
+    groups = written(connected_components(compared.where("linked").select("a", "b")), "groups")
 
     grouped = branches.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    grouped = grouped.select("node", "doc", F.coalesce("component", "doc").alias("component"))
+    grouped = grouped.select("node", "doc", F.coalesce("component", "doc").alias("component"), *to_hub)
     mixed = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    grouped = written(grouped.join(mixed, "node", "left_semi"), "mixed")
-    other = grouped.toDF("node", "b", "component_b")
-    apart = grouped.join(other, "node").where("component < component_b").select(F.col("doc").alias("a"), "b")
-    more = _similar(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets, docs, shingle, percent)
+    grouped = grouped.join(written(mixed.select("node"), "mixed"), "node", "left_semi").join(compared, ["a", "b"], "left")
+    none = F.lit(0.0)  # the hub's distance to itself
+    grouped = written(grouped.select("node", "doc", "component", F.coalesce("low", none).alias("low"), F.coalesce("high", none).alias("high")), "mixed")
+    x, y = grouped.alias("x"), grouped.alias("y")
+    reach = F.greatest(F.col("x.low") - F.col("y.high"), F.col("y.low") - F.col("x.high"))
+    possible = (F.col("x.node") == F.col("y.node")) & (F.col("x.component") < F.col("y.component")) & (reach <= 1 - percent / 100 + 1e-9)
+    apart = x.join(y, possible).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+    more = _compared(apart, sets, docs, shingle, percent).where("linked").select("a", "b")
 
     same_set = signed.join(first, "set_id").where("doc <> rep").select(F.col("rep").alias("a"), F.col("doc").alias("b"))
     stars = groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
