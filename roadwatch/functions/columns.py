@@ -35,7 +35,7 @@ def report_order(cols=REPORT_ORDER) -> Column:
 def floor_div(col, n: int) -> Column:
     """Exact floor division of an integer column by a positive constant."""
     c = F.col(col) if isinstance(col, str) else col
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c, F.lit(n)) - F.when(c % F.lit(n) < 0, 1).otherwise(0)
 
 
 def event_time(col: str = "time") -> Column:

@@ -54,7 +54,7 @@ def line_fields(line: Column) -> Column:
     """The comma-separated fields of ``line`` with trailing empty fields dropped,
     every decimal digit of another script replaced by its ASCII digit."""
     ascii_digits = F.translate(line, DIGITS_FROM, DIGITS_TO)
-    return F.split(F.regexp_replace(ascii_digits, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(ascii_digits, r",+\z", ""), ",", -1)
 
 
 def _field_checks(fields: Column) -> list[tuple[str, Column, Column]]:
@@ -62,7 +62,7 @@ def _field_checks(fields: Column) -> list[tuple[str, Column, Column]]:
     out = []
     for i, name in enumerate(REPORT_FIELDS):
         raw = F.get(fields, i)
-        syntax = raw.rlike(r"^[+-]?[0-9]+$")
+        syntax = raw.rlike(r"^[+-]?[0-9]+\z")
         typ = POSITION_REPORT[name].dataType.simpleString()
         out.append((name, syntax, raw.try_cast(typ)))
     return out

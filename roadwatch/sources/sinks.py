@@ -76,6 +76,7 @@ def write_csv_file(df: DataFrame, folder: str, name: str) -> str:
         csv_ready(df)
         .repartition(1)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 0)
         .option("header", "false")
         .option("quoteAll", "false")
         .option("escapeQuotes", "false")

@@ -53,7 +53,8 @@ def merged_report_table(lines: DataFrame) -> DataFrame:
     return t.select(*REPORT_FIELDS, "first_landed", "first_file", F.size("files").cast("long").alias("n_files"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str, finished: bool = True) -> list[int]:
+    """Version numbers in ascending order; a merge that was cut off leaves an unfinished one."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,7 +63,9 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for s in fs.listStatus(path):
         name = s.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
+        if name.startswith(VERSION_PREFIX) and (
+            not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        ):
             out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 
@@ -79,16 +82,18 @@ def upsert_report_files(spark: SparkSession, table: str, lines: DataFrame) -> in
     """Merge the accepted files of ``lines`` into the table; returns the new version number.
 
     Rejected files of the batch, with their first bad line, are appended to
-    the table's rejected-file log.
+    the table's rejected-file log, unless an earlier merge has logged them.
     """
     current = read_report_table(spark, table)
     new = _file_rows(lines)
     merged = _state(new if current is None else current.unionByName(new))
-    v = (_versions(spark, table) or [0])[-1] + 1
+    v = (_versions(spark, table, finished=False) or [0])[-1] + 1
     merged.write.mode("error").parquet(f"{table.rstrip('/')}/{VERSION_PREFIX}{v:06d}")
-    rejected_files(lines).withColumn("version", F.lit(v)).write.mode("append").parquet(
-        f"{table.rstrip('/')}/{REJECTED}"
-    )
+    log = f"{table.rstrip('/')}/{REJECTED}"
+    rejected = rejected_files(lines).withColumn("version", F.lit(v))
+    if current is not None:
+        rejected = rejected.join(spark.read.parquet(log).select("source_file"), "source_file", "left_anti")
+    rejected.write.mode("append").parquet(log)
     return v
 
 

@@ -88,7 +88,7 @@ def _first_rows(n: int, size_s: int):
                 )
             return
         end_ms = (start + size_s + EVENT_TIME_SHIFT_S) * 1000
-        marker = vid < 0
+        marker = False
         rows = json.loads(state.get[0]) if state.exists else []
         for pdf in batches:
             if pdf[END_MARKER].any():
@@ -117,14 +117,16 @@ def stream_accidents(
     window start), so a busy shared id spreads over many groups.  The state of
     a group is only its first ``n_reports`` reports in report order, whatever
     the number of reports the window holds; the alert is decided when the
-    watermark passes the window's end.
+    watermark passes the window's end.  The end of its window is a row's event
+    time, so a late report counts for every window that is still open.  The last
+    window of a report ends up to ``size_s`` after it, which the delay makes up for.
     """
     stopped = stream.where(F.col(END_MARKER) | (all_not_null(REPORT_FIELDS) & (F.col("spd") == 0)))
     rows = (
         stopped.select(*REPORT_ORDER, "vid", END_MARKER)
         .withColumn("window_start", F.explode(window_starts(size_s, slide_s)))
-        .withColumn("_ts", F.timestamp_seconds(F.col("time") + F.lit(EVENT_TIME_SHIFT_S)))
-        .withWatermark("_ts", delay)
+        .withColumn("_ts", F.timestamp_seconds(F.col("window_start") + F.lit(size_s + EVENT_TIME_SHIFT_S)))
+        .withWatermark("_ts", f"{delay} {size_s} seconds")
     )
     state_schema = T.StructType([T.StructField("rows", T.StringType())])
     return rows.groupBy("vid", "window_start").applyInPandasWithState(

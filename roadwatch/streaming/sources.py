@@ -19,8 +19,9 @@ from roadwatch.streaming.replay import END_MARKER, read_report_replay
 
 
 def read_report_files(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
-    """Report Parquet files as they land in ``folder``, oldest first."""
-    return read_report_replay(spark, folder, files_per_batch)
+    """Report Parquet files as they land in ``folder``, oldest first; they hold no end-of-input markers."""
+    reports = read_report_replay(spark, folder, files_per_batch)
+    return reports.withColumn(END_MARKER, F.coalesce(END_MARKER, F.lit(False)))
 
 
 def read_feed_text(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
