@@ -9,6 +9,7 @@ of the work.  Tokenizers of any other make encode the whole text.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from functools import lru_cache
@@ -119,4 +120,5 @@ class Encoder:
 @lru_cache(maxsize=2)
 def encoder(spec: str) -> Encoder:
     """One encoder per worker process and tokenizer."""
+    gc.set_threshold(100_000, 50, 100)  # long lists of words, without cycles, would be searched for cycles all the time
     return Encoder(spec)

@@ -79,7 +79,7 @@ def write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, at = fs.FileSystem.from_uri(f"{folder}/shards")
         store.create_dir(at, recursive=True)
-        end, shard, done = np.array([end_id], np.uint32), None, []
+        end, shard, done = np.array([end_id], "<u4").tobytes(), None, []
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
@@ -89,7 +89,7 @@ def write_shards(
                         done.append(shard.close())
                         shard = None
                     shard = shard or _Shard(store, at, id_bytes)
-                    shard.add(k, np.concatenate([np.frombuffer(ids, "<u4"), end]))
+                    shard.add(k, np.frombuffer(ids + end, "<u4"))
         if shard:
             done.append(shard.close())
         schema = pa.schema([(f.name, pa.int64()) for f in manifest_schema])
