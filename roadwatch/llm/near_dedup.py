@@ -30,11 +30,13 @@ from roadwatch.llm.words import gram_hashes, mix, slices, word_hashes
 #: Minwise shingles kept of each document; every level of every tree divides by one of them.
 ORDERS = 64
 #: Independent trees, and the levels at which a branch ends however many documents share it.  Most branches end at the
-#: first; there, 24 trees miss no pair with similarity 0.8 in 10**16.  Within a large family of near copies, where
-#: branches go down all levels, they find 995 in 1,000 of the pairs with similarity 0.85 that the hub doesn't join.
-TREES, LEVELS = 24, 10
+#: first; there, the trees miss no pair with similarity 0.8 in 10**22.  Within a large family of near copies, where
+#: branches go down all levels, they find 999 of 1,000 pairs with similarity 0.85 that the hub doesn't join.
+TREES, LEVELS = 32, 10
 #: Members up to which a branch ends.
 SMALL_NODE = 12
+#: Document ids (8 bytes each) up to which they are sent to every task, so that the texts need no shuffle.
+MOST_SENT_IDS = 1_000_000
 
 _SEEDS = np.random.default_rng(30).integers(0, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -150,7 +152,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int,
 
     pairs = written(beside(pairs.distinct(), sets, "sketch").mapInArrow(estimate, "a bigint, b bigint, equal bigint"), "pairs")
     close = pairs.where(F.col("equal") >= enough)
-    asked = close.select(F.col("a").alias("doc")).union(close.select("b")).distinct()
+    asked = written(close.select(F.col("a").alias("doc")).union(close.select("b")).distinct(), "asked")
+    asked = F.broadcast(asked) if asked.count() <= MOST_SENT_IDS else asked
     packed = written(docs.join(asked, "doc", "left_semi").mapInArrow(pack, "doc bigint, shingles binary"), "sets")
     exact = beside(close, packed, "shingles").mapInArrow(measure, "a bigint, b bigint, linked boolean, low double, high double")
     far, slack = 1 - F.col("equal") / ORDERS, 5 * 0.5 / ORDERS**0.5
