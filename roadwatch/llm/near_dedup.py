@@ -88,6 +88,12 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc bigint, n bigint, set_id binary, minwise array<bigint>, sketch binary")
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """The ids, to be sent to every task if they are few enough, else joined by a shuffle."""
+    ids = written(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
+
+
 def _branches(sets: DataFrame) -> DataFrame:
     """(node, doc, hub) for the nodes at which branches end."""
     draw = np.random.default_rng(31)
@@ -109,7 +115,8 @@ def _branches(sets: DataFrame) -> DataFrame:
         large = rows.where(~small).select("node", "tree", "doc")
         if level == LEVELS or large.isEmpty():
             break
-        rows = divided(large.join(sets.select("doc", "minwise"), "doc"), level)
+        sets = written(sets.select("doc", "minwise").join(_sent(large.select("doc").distinct()), "doc", "left_semi"), "left")
+        rows = divided(large.join(sets, "doc"), level)
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
@@ -152,8 +159,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int,
 
     pairs = written(beside(pairs.distinct(), sets, "sketch").mapInArrow(estimate, "a bigint, b bigint, equal bigint"), "pairs")
     close = pairs.where(F.col("equal") >= enough)
-    asked = written(close.select(F.col("a").alias("doc")).union(close.select("b")).distinct(), "asked")
-    asked = F.broadcast(asked) if asked.count() <= MOST_SENT_IDS else asked
+    asked = _sent(close.select(F.col("a").alias("doc")).union(close.select("b")).distinct())
     packed = written(docs.join(asked, "doc", "left_semi").mapInArrow(pack, "doc bigint, shingles binary"), "sets")
     exact = beside(close, packed, "shingles").mapInArrow(measure, "a bigint, b bigint, linked boolean, low double, high double")
     far, slack = 1 - F.col("equal") / ORDERS, 5 * 0.5 / ORDERS**0.5
