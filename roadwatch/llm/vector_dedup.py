@@ -1,6 +1,8 @@
 """Near-duplicate embeddings by the order of their nearest reference vectors.
 
-A sample of the vectors serves as pivots.  Every vector is described by its
+A sample of the vectors serves as pivots, of which no two lie close together: a
+large group of near copies would otherwise bring many pivots of its own, and the
+nearest of these differ from member to member.  Every vector is described by its
 nearest pivots and entered in the list of each.  Vectors that lie close together
 have nearly the same description, so two vectors are compared where they share
 a list and enough pivots; their cosine decides.
@@ -33,11 +35,20 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _described(vectors: DataFrame, nearest: int) -> DataFrame:
+def _spread(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """The pivots but those within twice the angle of a link, at most 60 degrees, from an earlier one."""
+    kept, closest = [], max(2 * threshold**2 - 1, 0.5)
+    while len(pivots):
+        kept.append(pivots[0])
+        pivots = pivots[1:][pivots[1:] @ pivots[0] < closest]
+    return np.array(kept)
+
+
+def _described(vectors: DataFrame, nearest: int, threshold: float) -> DataFrame:
     """Adds the numbers of each vector's nearest pivots, ascending by distance."""
     wanted = min(MAX_PIVOTS, max(4 * nearest, vectors.count() * nearest // LIST_LENGTH))
     drawn = vectors.orderBy(F.xxhash64("vec"), "vec").limit(wanted).select("vector").toPandas()["vector"]
-    pivots = {n: _unit(pa.array([v for v in drawn if len(v) == n])) for n in {len(v) for v in drawn}}
+    pivots = {n: _spread(_unit(pa.array([v for v in drawn if len(v) == n])), threshold) for n in {len(v) for v in drawn}}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,10 +81,11 @@ def _links(table: pa.Table, threshold: float, shared: int) -> pa.Table:
     marks = np.zeros((len(vec), len(pivots)), np.float32)
     marks[rows, at] = 1
     smaller = marks[:, pivots < pivot]
-    unit = _unit(table.column("vector").combine_chunks())
-    linked = unit @ unit.T >= threshold
-    linked &= marks @ marks.T >= min(shared, int(near.value_lengths().to_numpy().min()))
-    linked &= smaller @ smaller.T == 0
+    linked = smaller @ smaller.T == 0
+    if linked.any():  # in a dense group, the first list that all members share has all pairs
+        unit = _unit(table.column("vector").combine_chunks())
+        linked &= unit @ unit.T >= threshold
+        linked &= marks @ marks.T >= min(shared, int(near.value_lengths().to_numpy().min()))
     if block != other:
         side = table.column("block").to_numpy() == block
         linked &= side[:, None] != side[None, :]
@@ -113,7 +125,7 @@ def near_duplicate_vectors(
     distinct = written(valid.groupBy("label", "vector").agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies")), "vectors")
     distinct = distinct.select("vec", "label", "vector", "copies")
 
-    entries = _described(distinct, nearest).withColumn("pivot", F.explode("near")).withColumn("length", F.size("vector"))
+    entries = _described(distinct, nearest, threshold).withColumn("pivot", F.explode("near")).withColumn("length", F.size("vector"))
     entries = written(entries, "pivot-lists")
     in_list = ["label", "length", "pivot"]
     blocks = entries.groupBy(in_list).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))

@@ -178,6 +178,17 @@ def test_near_vectors_are_found_and_counted(spark):
     assert found[3000].n_links == 0 and found[None].kept
 
 
+def test_links_within_a_large_group_of_near_vectors_are_found(spark):
+    r = np.random.default_rng(6)
+    group = r.normal(size=64) + r.normal(size=(4000, 64)) * 0.23  # cosines about 0.95
+    vectors = np.concatenate([group, r.normal(size=(6000, 64))])
+    rows = [(i, v, 0) for i, v in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.93).sum()) - len(group)
+    assert 0.99 * links <= sum(x.n_links for x in found.select("n_links").collect()) <= links
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 200 + i) for i in range(50)] + [(300, 301), (301, 302), (302, 300), (400, 400)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
