@@ -5,11 +5,14 @@ known phrases and notices.  Matches of one template that lie on one diagonal
 (position in the text less position in the template) belong to one occurrence.
 Words added to or missing from a notice shift the rest to a neighbouring
 diagonal, so these are merged.  A phrase has to be complete; of a notice, a
-large enough share.
+large enough share.  A Creative Commons license is named in few words, of which
+each counts, so its name has to be complete too, and stand soon after "under".
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +23,31 @@ PHRASES = [("apache", "apache license"), ("gpl", "general public license"), ("mi
 NOTICES = [
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by", "licensed under cc by 4 0"),
-    ("cc-by", "licensed under a creative commons attribution international license"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial international license"),
-    ("cc-by-sa", "licensed under cc by sa"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
 ]
+#: Spellings of what a Creative Commons license may add to attribution, and the words before its name that may hold "under".
+CONDITIONS = {
+    "nc": ["noncommercial", "non commercial"],
+    "sa": ["sharealike", "share alike"],
+    "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"],
+}
+LEAD = 8
 #: Share of a notice's word pairs that a text must hold, and the words by which merged diagonals may differ.
 NOTICE_SHARE, SHIFT = 0.85, 3
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
+def _creative_commons() -> list[tuple[str, str]]:
+    """Label and wording of the names of all Creative Commons licenses, up to the version."""
+    names = []
+    for added in ([], ["nc"], ["sa"], ["nd"], ["nc", "sa"], ["nc", "nd"]):
+        spelled = [" ".join(["creative commons attribution", *words]) for words in product(*(CONDITIONS[c] for c in added))]
+        names += [("-".join(["cc-by", *added]), name) for name in [" ".join(["cc by", *added]), *spelled]]
+    return names
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row: its words, places of license phrases, labels, and how complete the best match is.
 
@@ -44,11 +58,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     rows get equal results.
     """
     spark = docs.sparkSession
+    known = [(kind, *x) for kind, all_of_it in (("phrase", PHRASES), ("notice", NOTICES), ("name", _creative_commons())) for x in all_of_it]
     pairs = [
-        (number, label, number < len(PHRASES), len(words) - 1, at, words[at], words[at + 1])
-        for number, (label, wording) in enumerate(PHRASES + NOTICES) for words in [wording.split()] for at in range(len(words) - 1)
+        (number, label, kind == "phrase", kind == "name", len(words) - 1, at, words[at], words[at + 1])
+        for number, (kind, label, wording) in enumerate(known) for words in [wording.split()] for at in range(len(words) - 1)
     ]
-    templates = spark.createDataFrame(pairs, "template int, label string, phrase boolean, pairs int, at int, w1 string, w2 string")
+    templates = spark.createDataFrame(pairs, "template int, label string, phrase boolean, name boolean, pairs int, at int, w1 string, w2 string")
     templates = templates.withColumn("pair", F.xxhash64("w1", "w2"))
 
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), _LETTERS.upper(), _LETTERS)
@@ -58,14 +73,25 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     matches = hashed.select("doc_id", "version", "words", F.posexplode("hashes").alias("word", "pair")).join(F.broadcast(templates), "pair")
     matches = matches.where((F.get("words", F.col("word")) == F.col("w1")) & (F.get("words", F.col("word") + 1) == F.col("w2")))
 
-    occurrence = ["doc_id", "version", "template", "label", "phrase", "pairs"]
-    diagonals = matches.groupBy(*occurrence, (F.col("word") - F.col("at")).alias("start")).agg(F.count_distinct("at").alias("votes"))
-    diagonals = diagonals.where(F.when(F.col("phrase"), F.col("votes") == F.col("pairs")).otherwise((F.col("votes") > 1)))
+    lead = F.slice("words", F.greatest(F.col("word") - LEAD, F.lit(0)) + 1, F.least(F.col("word"), F.lit(LEAD)))
+    matches = matches.withColumn("under", F.when(F.col("name") & (F.col("at") == 0), F.array_contains(lead, "under")))
+
+    occurrence = ["doc_id", "version", "template", "label", "phrase", "name", "pairs"]
+    diagonals = matches.groupBy(*occurrence, (F.col("word") - F.col("at")).alias("start")).agg(
+        F.collect_set("at").alias("votes"), F.bool_or("under").alias("under")
+    )
+    whole = F.col("phrase") | F.col("name")
+    diagonals = diagonals.where(~whole | (F.size("votes") == F.col("pairs")) & (F.col("phrase") | F.col("under")))
     along = Window.partitionBy("doc_id", "version", "template").orderBy("start")
-    apart = F.col("phrase") | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > SHIFT)
+    apart = whole | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > SHIFT)
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along))
-    merged = merged.groupBy(*occurrence, "place").agg(F.min("start").alias("start"), F.least(F.sum("votes") / F.col("pairs"), F.lit(1.0)).alias("share"))
-    found = merged.where(F.col("phrase") | (F.col("share") >= NOTICE_SHARE)).groupBy("doc_id", "version").agg(
+    votes = F.size(F.array_distinct(F.flatten(F.collect_list("votes"))))
+    merged = merged.groupBy(*occurrence, "place").agg(F.min("start").alias("start"), (votes / F.col("pairs")).alias("share"))
+    merged = merged.where(whole | (F.col("share") >= NOTICE_SHARE))
+    # The name of one license may begin with that of another.
+    longest = F.max("pairs").over(Window.partitionBy("doc_id", "version", "name", "start"))
+    merged = merged.withColumn("longest", longest).where(~F.col("name") | (F.col("pairs") == F.col("longest")))
+    found = merged.groupBy("doc_id", "version").agg(
         F.count_if("phrase").alias("n_base"),
         F.min(F.when(F.col("phrase"), F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(F.col("phrase"), F.col("start"))).cast("long").alias("last_word"),

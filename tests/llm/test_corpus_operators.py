@@ -273,6 +273,23 @@ def test_license_phrases_and_notices(spark):
     assert len(found) == len(texts) + 1
 
 
+def test_creative_commons_notices_in_their_usual_wording(spark):
+    expected = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under the Creative Commons Attribution-Share Alike 3.0 Unported license": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "distributed under the terms of the Creative Commons Attribution License": "cc-by",
+        "Licensed under CC BY 3.0": "cc-by",
+        "Text under CC BY-SA 4.0, pictures under CC-BY-NC-ND-2.0": "cc-by-nc-nd,cc-by-sa",
+        "Creative Commons Attribution is one of several licenses": "",
+        # Each "Z" moves what follows by one word.
+        "You may not use this file except in compliance with the license. You may obtain Z a copy Z of the license at": "apache",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: pack_documents(d, BPE, end_id=0), near_duplicates, quality_rules, remove_repeated_passages, scan_licenses,
     lambda d: encode_pieces(d, PIECES), lambda d: count_section_tokens(d, BPE, ["text"]),
