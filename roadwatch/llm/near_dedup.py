@@ -27,18 +27,30 @@ from roadwatch.llm.components import connected_components
 from roadwatch.llm.shared import written
 from roadwatch.llm.words import gram_hashes, mix, slices, word_hashes
 
-#: Minwise shingles kept of each document; every level of every tree divides by one of them.
+#: Minwise shingles by which similarities are estimated, and the most trees: each divides by one of them at its first level.
 ORDERS = 64
-#: Independent trees, and the levels at which a branch ends however many documents share it.  Most branches end at the
-#: first; there, the trees miss no pair with similarity 0.8 in 10**22.  Within a large family of near copies, where
-#: branches go down all levels, they find 999 of 1,000 pairs with similarity 0.85 that the hub doesn't join.
+#: Fewest trees, and the most levels at which a branch ends however many documents share it.  Most branches end at the
+#: first; there, the trees miss no pair with similarity 0.8 in 10**22.
 TREES, LEVELS = 32, 10
+#: Share of the pairs at the threshold that the trees may miss within a large family of near copies, where branches go
+#: down all levels.
+MISSED = 0.001
 #: Members up to which a branch ends.
 SMALL_NODE = 12
 #: Document ids (8 bytes each) up to which they are sent to every task, so that the texts need no shuffle.
 MOST_SENT_IDS = 1_000_000
 
 _SEEDS = np.random.default_rng(30).integers(0, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LOWER_SEEDS = np.random.default_rng(31).integers(0, 1 << 31, (LEVELS - 1) * ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _forest(percent: int) -> tuple[int, int]:
+    """The trees and levels that miss no more than MISSED, as each level of each tree has a random order of its own."""
+    similarity = min(max(percent / 100, 0.01), 0.99)
+    levels = int(np.log(1 - MISSED ** (1 / ORDERS)) / np.log(similarity))
+    levels = min(max(levels, 1), LEVELS)
+    trees = int(np.ceil(np.log(MISSED) / np.log(1 - similarity**levels)))
+    return min(max(trees, TREES), ORDERS), levels
 
 
 def _shingle_sets(text: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -63,29 +75,40 @@ def _minwise(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
+def _lower(shingles: np.ndarray, orders: int) -> bytes:
+    """A byte of the minwise shingle in each order of the lower levels; a node's few branches need no more."""
+    half = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(orders, np.iinfo(np.uint32).max)
+    for i in range(0, len(half), 256):
+        np.minimum(least, (_LOWER_SEEDS[:orders, None] * half[i : i + 256]).min(axis=1), out=least)
+    return (least ^ least >> np.uint32(16)).astype(np.uint8).tobytes()
+
+
+def _signatures(docs: DataFrame, shingle: int, trees: int, levels: int) -> DataFrame:
     """Per document: the size of its set and, unless that is empty, a 128-bit fingerprint of it and its minwise shingles.
 
+    minwise has those of the trees' first level, lower a byte for each tree of each further level.
     sketch has the last byte of each minwise shingle, to estimate similarities by.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, minwise, sketches = [], [], [], []
+            sizes, marks, minwise, lower, sketches = [], [], [], [], []
             for s in _shingle_sets(batch.column(1), shingle):
                 sizes.append(len(s))
                 mark = np.array([mix(s).sum(), mix(s ^ _SEEDS[0]).sum()], "<u8")
                 marks.append(mark.tobytes() if len(s) else None)
                 least = _minwise(s) if len(s) else None
-                minwise.append(least.view(np.int64) if len(s) else None)
+                minwise.append(least[:trees].view(np.int64) if len(s) else None)
+                lower.append(_lower(s, (levels - 1) * trees) if len(s) else None)
                 sketches.append(least.astype(np.uint8).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                 pa.array(minwise, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc", "n", "set_id", "minwise", "sketch"],
+                 pa.array(minwise, pa.list_(pa.int64())), pa.array(lower, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc", "n", "set_id", "minwise", "lower", "sketch"],
             )
 
-    return docs.mapInArrow(sign, "doc bigint, n bigint, set_id binary, minwise array<bigint>, sketch binary")
+    return docs.mapInArrow(sign, "doc bigint, n bigint, set_id binary, minwise array<bigint>, lower binary, sketch binary")
 
 
 def _sent(ids: DataFrame) -> DataFrame:
@@ -94,29 +117,24 @@ def _sent(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
 
 
-def _branches(sets: DataFrame) -> DataFrame:
+def _branches(sets: DataFrame, trees: int, levels: int) -> DataFrame:
     """(node, doc, hub) for the nodes at which branches end."""
-    draw = np.random.default_rng(31)
-    orders = [[t, *draw.choice([k for k in range(ORDERS) if k != t], LEVELS - 1, replace=False).tolist()] for t in range(TREES)]
-
-    def divided(rows: DataFrame, level: int) -> DataFrame:
-        order = F.get(F.array(*[F.lit(o[level]) for o in orders]), F.col("tree"))
-        return rows.select(F.xxhash64("node", F.get("minwise", order)).alias("node"), "tree", "doc")
-
-    rows = divided(sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumn("node", F.col("tree")), 0)
+    rows = sets.select("doc", F.posexplode("minwise").alias("tree", "least")).select(F.xxhash64("tree", "least").alias("node"), "tree", "doc")
     ended, shared = [], None
-    for level in range(1, LEVELS + 1):
+    for level in range(1, levels + 1):
         # A table of its own, so that the join may split a node with very many documents.
         size = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "nodes")
         rows = written(rows.join(size, "node"), "branches")
         shared = shared or written(rows.groupBy("doc").agg(F.sum(F.log("size")).cast("float").alias("shared")), "shared")
-        small = F.col("size") <= (SMALL_NODE if level < LEVELS else 1 << 62)
+        small = F.col("size") <= (SMALL_NODE if level < levels else 1 << 62)
         ended.append(rows.where(small).select("node", "doc"))
         large = rows.where(~small).select("node", "tree", "doc")
-        if level == LEVELS or large.isEmpty():
+        if level == levels or large.isEmpty():
             break
-        sets = written(sets.select("doc", "minwise").join(_sent(large.select("doc").distinct()), "doc", "left_semi"), "left")
-        rows = divided(large.join(sets, "doc"), level)
+        sets = written(sets.select("doc", "lower").join(_sent(large.select("doc").distinct()), "doc", "left_semi"), "left")
+        here = sets.select("doc", F.substring("lower", (level - 1) * trees + 1, trees).alias("least"))
+        least = F.substr("least", F.col("tree") + 1, F.lit(1))
+        rows = large.join(here, "doc").select(F.xxhash64("node", least).alias("node"), "tree", "doc")
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
@@ -183,11 +201,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     doc_id are one document, similar to all that any of its texts is similar to.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = written(_signatures(docs, shingle), "signatures")
+    trees, levels = _forest(percent)
+    signed = written(_signatures(docs, shingle, trees, levels), "signatures")
     first = signed.where("set_id is not null and doc is not null").groupBy("set_id").agg(F.min("doc").alias("rep"))
-    sets = written(signed.join(first, ["set_id"]).where("doc = rep").select("doc", "minwise", "sketch").dropDuplicates(["doc"]), "sets")
+    sets = written(signed.join(first, ["set_id"]).where("doc = rep").select("doc", "minwise", "lower", "sketch").dropDuplicates(["doc"]), "sets")
 
-    branches = _branches(sets)
+    branches = _branches(sets, trees, levels)
     to_hub = [F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")]
     compared = written(_compared(branches.where("doc <> hub").select(*to_hub), sets, docs, shingle, percent), "compared")
     groups = written(connected_components(compared.where("linked").select("a", "b")), "groups")

@@ -158,6 +158,21 @@ def test_near_duplicates_equal_an_exact_comparison(spark):
     assert found[None].kept
 
 
+def test_documents_at_the_threshold_stay_in_a_large_family(spark):
+    r, base = random.Random(8), [f"w{i}" for i in range(1000)]
+
+    def copy(changes):
+        words = list(base)
+        for at in r.sample(range(5, 995, 6), changes):
+            words[at] = f"new{r.random()}"
+        return " ".join(words)
+
+    # Forty copies are nearly equal; each of the others is similar to these only, by 0.81.
+    texts = [copy(1) for _ in range(40)] + [copy(20) for _ in range(100)]
+    found = near_duplicates(documents(spark, texts), shingle=5, percent=80).where("doc_id is not null").collect()
+    assert [x.doc_id for x in found if x.component_id != 0] == []
+
+
 def test_near_vectors_are_found_and_counted(spark):
     r = np.random.default_rng(4)
     base = r.normal(size=(400, 32))
