@@ -39,7 +39,7 @@ def _spread(pivots: np.ndarray, threshold: float) -> np.ndarray:
     """The pivots but those within twice the angle of a link, at most 60 degrees, from an earlier one."""
     kept, closest = [], max(2 * threshold**2 - 1, 0.5)
     while len(pivots):
-        kept.append(pivots[0])
+        kept.append(pivots[0].copy())  # a view would keep all pivots of its pass in memory
         pivots = pivots[1:][pivots[1:] @ pivots[0] < closest]
     return np.array(kept)
 
