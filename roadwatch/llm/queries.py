@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.language import fit_language, predict_language
 from roadwatch.llm.licenses import scan_licenses
 from roadwatch.llm.line_dedup import remove_repeated_passages
 from roadwatch.llm.near_dedup import near_duplicates
@@ -101,3 +102,11 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each line of every document takes up."""
     return count_section_tokens(_table(spark, folder, "documents"), _tokenizer(), ["text"])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, by a model learned from those outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    predicted = predict_language(docs.select("doc_id", "text"), fit_language(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
