@@ -12,6 +12,7 @@ from roadwatch.llm.licenses import scan_licenses
 from roadwatch.llm.line_dedup import remove_repeated_passages
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.phrases import collocations
 from roadwatch.llm.pieces import decode_pieces, encode_pieces
 from roadwatch.llm.quality import quality_rules
 from roadwatch.llm.section_tokens import count_section_tokens
@@ -110,3 +111,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     predicted = predict_language(docs.select("doc_id", "text"), fit_language(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
