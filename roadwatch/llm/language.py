@@ -82,10 +82,13 @@ def _normed(present: np.ndarray) -> np.ndarray:
 
 def _sample(docs: DataFrame, key: str, text: str, lang: str) -> tuple[list[str], list[np.ndarray]]:
     """The languages and sets of sequences of the training documents, the ones with the smallest hashes of each language."""
-    languages = docs.where(F.col(lang).isNotNull()).select(lang).distinct().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    ranked = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang")).where("lang is not null").withColumn("rank", F.row_number().over(order))
-    chosen = written(ranked.where(F.col("rank") <= max(1, TRAINING_DOCUMENTS // max(languages, 1))).select("key").distinct(), "training-documents")
+    keys = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang")).where("lang is not null")
+    sizes = keys.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).withColumn("wanted", F.ceil(TRAINING_DOCUMENTS / F.count(F.lit(1)).over(Window.partitionBy())))
+    # Hashes below this share of their range belong to about twice as many documents as wanted.
+    place = F.shiftrightunsigned(F.xxhash64("key"), 1) / F.lit(2.0**63)
+    few = keys.join(F.broadcast(sizes), "lang").withColumn("place", place).where(F.col("place") * F.col("size") <= 2 * F.col("wanted") + 100)
+    ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "key")))
+    chosen = written(ranked.where(F.col("rank") <= F.col("wanted")).select("key").distinct(), "training-documents")
     texts = docs.where(F.col(lang).isNotNull()).join(F.broadcast(chosen), docs[key] == chosen["key"], "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
