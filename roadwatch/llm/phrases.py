@@ -9,18 +9,20 @@ phrases it finds are counted by their text, so the sums over all shards are exac
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.shared import written
 from roadwatch.llm.word_index import BREAK, Phrases, WordIndex, transform
-from roadwatch.llm.words import mix, word_hashes
+from roadwatch.llm.words import mix, slices, word_hashes
 
 #: Words of a phrase at most, occurrences at least, and phrases reported for each language.
 LONGEST, LEAST_COUNT, REPORTED = 4, 30, 2000
@@ -28,7 +30,7 @@ LONGEST, LEAST_COUNT, REPORTED = 4, 30, 2000
 PART_OF_PERCENT = 80
 #: Scores are fractions of this number.
 SCALE = 2_000_000
-#: Bytes of text in a shard; building its index takes about 40 times as much memory.
+#: Bytes of text in a shard; building its index takes about 20 times as much memory.
 SHARD_BYTES = 12 << 20
 NO_LANGUAGE = "und"
 
@@ -57,65 +59,79 @@ def _pieces(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _index(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's different words, how often each occurs, and the two transforms of its sequence."""
-    words, piece = _pieces(text)
-    coded = words.dictionary_encode()
+    parts = [_pieces(text[start:stop]) for start, stop in slices(text)]
+    coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
     codes = coded.indices.to_numpy() + 1
-    sequence = np.insert(codes, np.flatnonzero(np.diff(piece, prepend=-1)), BREAK).astype(np.int32)
+    begins = np.concatenate([np.diff(piece, prepend=-1) != 0 for _, piece in parts])
+    sequence = np.insert(codes, np.flatnonzero(begins), BREAK).astype(np.int32)
     counts = np.bincount(codes, minlength=len(coded.dictionary) + 1)[1:]
     return coded.dictionary, counts, transform(sequence, LONGEST), transform(sequence[::-1], LONGEST)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task in tables of about SHARD_BYTES; a longer text makes a longer table."""
+    waiting, size = [], 0
+    for batch in batches:
+        for start, stop in slices(batch.column(1)):
+            waiting.append(batch.slice(start, stop - start))
+            size += waiting[-1].column(1).nbytes
+            if size >= SHARD_BYTES:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes())
+
+
+def _as_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _shards(docs: DataFrame) -> DataFrame:
     """(shard, lang, words, counts, left, right): the index of each part of the texts of a language."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        waiting, size = [], 0
-
-        def shards() -> Iterator[pa.RecordBatch]:
-            nonlocal number
-            table = pa.Table.from_batches(waiting)
+        for table in _portions(batches):
             for lang in pc.unique(table.column(0)).to_pylist():
                 texts = table.filter(pc.equal(table.column(0), lang)).column(1)
                 words, counts, left, right = _index(pa.concat_arrays([c.cast(pa.large_string()) for c in texts.chunks]))
                 number += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([lang]), pa.array([words.to_pylist()], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64())),
-                     pa.array([left.tobytes()], pa.binary()), pa.array([right.tobytes()], pa.binary())],
+                    [pa.array([number]), pa.array([lang]), _as_list(words.cast(pa.string())), _as_list(pa.array(counts)),
+                     pa.array([_packed(left)], pa.binary()), pa.array([_packed(right)], pa.binary())],
                     ["shard", "lang", "words", "counts", "left", "right"],
                 )
 
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= SHARD_BYTES:
-                yield from shards()
-                waiting, size = [], 0
-        if size:
-            yield from shards()
-
     return docs.mapInArrow(build, "shard bigint, lang string, words array<string>, counts array<bigint>, left binary, right binary")
 
 
-def _opened(row: dict) -> WordIndex:
-    return WordIndex(np.frombuffer(row["left"], np.int32), np.frombuffer(row["right"], np.int32))
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, WordIndex]]:
+    """Each shard's row, its words, and its index, one after another."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            left, right = (np.frombuffer(zstandard.decompress(row[side].as_buffer()), np.int32) for side in ("left", "right"))
+            yield row, row["words"].values, WordIndex(left, right)
 
 
 def _pairs(shards: DataFrame) -> DataFrame:
     """(pair, shard, number, n): a fingerprint of each pair of words and its language, and its number within the shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            index = _opened(row)
+        for row, words, index in _indexes(batches):
             pairs = index.extended(index.single_words(), to_left=True)
-            marks = np.append(np.uint64(0), word_hashes(pa.array(row["words"], pa.string()))[0])
-            lang = word_hashes(pa.array(["x" + row["lang"].replace(" ", "_")]))[0]
+            marks = np.append(np.uint64(0), word_hashes(words)[0])
+            lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
             mark = mix(mix(marks[pairs.words[:, 0]] + lang) + marks[pairs.words[:, 1]]).view(np.int64)
             for at in range(0, len(mark), 1 << 16):
                 some = slice(at, at + (1 << 16))
                 n = pairs.count[some]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mark[some]), pa.array(np.full(len(n), row["shard"])), pa.array(np.arange(at, at + len(n), dtype=np.int32)), pa.array(n)],
+                    [pa.array(mark[some]), pa.array(np.full(len(n), row["shard"].as_py())), pa.array(np.arange(at, at + len(n), dtype=np.int32)), pa.array(n)],
                     ["pair", "shard", "number", "n"],
                 )
 
@@ -130,9 +146,8 @@ def _long_phrases(shards: DataFrame) -> DataFrame:
     """(lang, phrase, n) for the phrases of each shard made of its frequent pairs, the numbers in the column frequent."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            index, words = _opened(row), pa.array(row["words"], pa.string())
-            pairs = index.extended(index.single_words(), to_left=True).chosen(np.sort(np.array(row["frequent"], np.int64)))
+        for row, words, index in _indexes(batches):
+            pairs = index.extended(index.single_words(), to_left=True).chosen(np.sort(row["frequent"].values.to_numpy()))
             known = np.sort(pairs.words[:, 0] << 32 | pairs.words[:, 1])
             phrases, to_left = pairs, False
             while True:
@@ -140,7 +155,7 @@ def _long_phrases(shards: DataFrame) -> DataFrame:
                 for at in range(0, len(text), 1 << 16):
                     some = text[at : at + (1 << 16)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["lang"]] * len(some), pa.string()), some, pa.array(phrases.count[at : at + len(some)])], ["lang", "phrase", "n"]
+                        [pa.repeat(row["lang"], len(some)), some, pa.array(phrases.count[at : at + len(some)])], ["lang", "phrase", "n"]
                     )
                 if phrases.words.shape[1] == LONGEST or not len(text):
                     break
