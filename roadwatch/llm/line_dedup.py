@@ -4,9 +4,10 @@ Documents are cut into chunks of lines.  Where a chunk ends depends only on the
 lines around the cut (a rolling hash over line hashes), so a passage is cut the
 same way wherever it stands, whatever precedes it.  One way of cutting leaves the
 lines at a passage's ends joined to their changing neighbours, so several
-independent ways are used.  A stretch of lines that all lie in chunks known from
-an earlier document is removed if it is long enough to be a passage; common
-short lines stay.
+independent ways are used.  A chunk known from an earlier document says where the
+two documents may run parallel; their lines are then compared in step, and a
+stretch of equal lines is removed if it is long enough to be a passage.  Lines
+that come from different documents never add up to one.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from roadwatch.llm.shared import written
 
 #: Independent ways of cutting, and the lines that the rolling hash spans on either side of a cut.
 CUTTINGS, WINDOW = 8, 2
-#: Words from which a repeated stretch of lines is a passage.
-PASSAGE_WORDS = 40
+#: Words from which several repeated lines are a passage, and from which a single line is.
+PASSAGE_WORDS, LINE_WORDS = 40, 50
 
 
 def _rolling(hashes: Column, at: Column) -> Column:
@@ -67,42 +68,59 @@ def _without(lines: Column, gone: Column) -> Column:
     return F.concat(F.flatten(before), F.slice(lines, end + 2, F.size(lines)))
 
 
+def _parallel(chunks: DataFrame, hashes: DataFrame) -> DataFrame:
+    """(doc, version, first, last, from_doc, from_version, shift): the stretches of lines that an earlier document has too.
+
+    Line n of the one equals line n - shift of the other, the first document with a chunk that both hold.
+    """
+    place = F.min(F.struct("doc", "version", "first")).alias("least")
+    shared = written(chunks.groupBy("chunk").agg(place, F.max("doc").alias("most")).where("least.doc < most").select("chunk", "least"), "shared-chunks")
+    pairs = chunks.join(shared, "chunk").where("doc > least.doc").select(
+        "doc", "version", F.col("least.doc").alias("from_doc"), F.col("least.version").alias("from_version"), (F.col("first") - F.col("least.first")).alias("shift")
+    ).distinct()
+    earlier = hashes.select(F.col("doc").alias("from_doc"), F.col("version").alias("from_version"), F.col("hashes").alias("earlier"))
+    both = pairs.join(earlier, ["from_doc", "from_version"]).join(hashes, ["doc", "version"])
+    equal = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda k: F.get("hashes", k) == F.get("earlier", k - F.col("shift")))
+    return both.select("doc", "version", "from_doc", "from_version", "shift", F.inline(_stretches(equal)))
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """docs with the passages gone that a document with a smaller key has too; all rows and columns stay.
 
-    Adds removed_lines, the count of lines taken out.  The first document that
-    holds a passage keeps it, so every line survives somewhere.  Repetition
-    within one document, or between rows with equal keys, is left alone, and so
-    are rows with a null key or text.  A text that holds nothing new becomes
-    empty.
+    Adds removed_lines, the count of lines taken out; a column of this name is
+    replaced.  A passage is several lines with passage_words words or one line
+    with LINE_WORDS, which one earlier document has in the same order.  The first
+    document that holds a passage keeps it, so every line survives somewhere.
+    Repetition within one document, or between rows with equal keys, is left
+    alone, and so are rows with a null key or text.  A text that holds nothing new
+    becomes empty.  A passage that begins or ends inside a line is found without
+    that line.
     """
     version = F.xxhash64(text)  # with the key, it names a row even where keys repeat
     hashes = F.transform(F.split(F.col(text), "\n"), lambda line: F.xxhash64(line))
     doc = docs.where(F.col(key).isNotNull() & (F.length(text) > 0)).select(F.col(key).alias("doc"), version.alias("version"), hashes.alias("hashes"))
+    doc = written(doc.dropDuplicates(["doc", "version"]), "line-hashes")
     chunks = doc.select("doc", "version", F.explode(F.get(F.transform(F.array("hashes"), _chunks), F.lit(0))).alias("c"))
     chunks = written(chunks.select("doc", "version", "c.first", "c.length", "c.chunk"), "line-chunks")
-    shared = chunks.groupBy("chunk").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    shared = written(shared.select("chunk", "least"), "shared-chunks")
-    lines = chunks.join(shared, "chunk").select(
-        "doc", "version", (F.col("doc") > F.col("least")).alias("again"),
-        F.explode(F.sequence(F.col("first"), F.col("first") + F.col("length") - 1)).alias("line"),
-    )
-    marks = lines.groupBy("doc", "version").agg(
-        F.sort_array(F.collect_set(F.when(F.col("again"), F.col("line")))).alias("again"),
-        F.collect_set(F.when(~F.col("again"), F.col("line"))).alias("first_seen"),
-    )
+    parallel = written(_parallel(chunks, doc), "parallel-lines")
+    again = parallel.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("again"))
+    source = parallel.select(
+        F.col("from_doc").alias("doc"), F.col("from_version").alias("version"), F.explode(F.sequence(F.col("first") - F.col("shift"), F.col("last") - F.col("shift"))).alias("line")
+    ).groupBy("doc", "version").agg(F.collect_set("line").alias("first_seen"))
+    marks = again.join(source, ["doc", "version"], "full")
 
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), version.alias("version"))
-    rows = rows.join(marks, ["doc", "version"], "left").select("row", _stretches(F.col("again")).alias("again"), "first_seen")
-    rows = written(rows, "marked-documents")
+    rows = written(rows.join(marks, ["doc", "version"], "left").select("row", "again", "first_seen"), "marked-documents")
     lines = F.split(F.col("row")[text], "\n")
 
     def is_passage(x: Column, stretch: Column) -> Column:
         joined = F.array_join(F.slice(x, stretch["first"] + 1, stretch["last"] - stretch["first"] + 1), " ")
-        return F.size(F.array_remove(F.split(joined, r"[\x20\x09-\x0D]+"), "")) >= passage_words
+        least = F.when(stretch["first"] == stretch["last"], max(passage_words, LINE_WORDS)).otherwise(passage_words)
+        return F.size(F.array_remove(F.split(joined, r"[\x20\x09-\x0D]+"), "")) >= least
 
     passages = F.get(F.transform(F.array(lines), lambda x: F.filter("again", lambda stretch: is_passage(x, stretch))), F.lit(0))
-    rows = rows.withColumn("gone", F.coalesce(passages, F.array().cast("array<struct<first:int,last:int>>")))
+    in_passages = F.array_sort(F.array_distinct(F.flatten(F.transform(passages, lambda p: F.sequence(p["first"], p["last"])))))
+    rows = rows.withColumn("gone", F.coalesce(_stretches(in_passages), F.array().cast("array<struct<first:int,last:int>>")))
 
     # Equal hashes stand for equal bytes only if all lines with a hash are the same.
     gone = F.flatten(F.transform("gone", lambda g: F.sequence(g["first"], g["last"])))

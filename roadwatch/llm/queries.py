@@ -14,7 +14,7 @@ from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.phrases import collocations
 from roadwatch.llm.pieces import decode_pieces, encode_pieces
-from roadwatch.llm.quality import quality_rules
+from roadwatch.llm.quality import language_references, quality_rules
 from roadwatch.llm.section_tokens import count_section_tokens
 from roadwatch.llm.shared import shared_folder
 from roadwatch.llm.token_shards import read_shards, write_shards
@@ -77,9 +77,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def references(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual histograms of each language, from documents labelled as good."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return language_references(_table(spark, folder, "documents"), good)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, distances from the language, and the verdict for every document."""
-    return quality_rules(_table(spark, folder, "documents"))
+    return quality_rules(_table(spark, folder, "documents"), references(spark, folder))
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

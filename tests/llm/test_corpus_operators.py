@@ -21,7 +21,7 @@ from roadwatch.llm.line_dedup import remove_repeated_passages
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.pieces import PieceModel, decode_pieces, encode_pieces
-from roadwatch.llm.quality import quality_rules
+from roadwatch.llm.quality import language_references, quality_rules
 from roadwatch.llm.section_tokens import count_section_tokens
 from roadwatch.llm.token_shards import find_documents, read_shards, write_shards
 from roadwatch.llm.toxicity import best_segments, fit_toxicity, score_toxicity
@@ -243,7 +243,9 @@ def test_quality_counts_and_verdicts(spark):
     clean = [" ".join(r.choice(["the", "of", "and"] + r.sample(names, 7)) for _ in range(300)) for _ in range(40)]
     junk = [" | ".join(f"item{r.randrange(9999)}" for _ in range(200)), clean[0].upper(), "same words here " * 100, "too short"]
     texts = clean + junk + ODD
-    found = {x.doc_id: x for x in quality_rules(documents(spark, texts)).collect()}
+    good = spark.createDataFrame([(i,) for i in range(20)] + [(None,)], "doc_id long")
+    references = language_references(documents(spark, texts), good)
+    found = {x.doc_id: x for x in quality_rules(documents(spark, texts), references).collect()}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         windows = list(zip(words, words[1:], words[2:]))
@@ -257,6 +259,13 @@ def test_quality_counts_and_verdicts(spark):
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
     assert all(found[i].kept for i in range(40)) and not any(found[i].kept for i in range(40, 44))
 
+    # A text gets the same verdict among others like it and among junk only.
+    items = [" | ".join(f"item{r.randrange(9999)}" for _ in range(200)) for _ in range(60)]
+    among_junk = {x.doc_id: x.kept for x in quality_rules(documents(spark, [clean[30], *items]), references).collect()}
+    assert among_junk[0] and not any(among_junk[i] for i in range(1, 61))
+    nothing_known = language_references(documents(spark, texts), good.limit(0))
+    assert all(x.kept != x.base_failed for x in quality_rules(documents(spark, texts), nothing_known).collect())
+
 
 def test_repeated_passages_stay_once(spark):
     def lines(seed, n):
@@ -273,6 +282,15 @@ def test_repeated_passages_stay_once(spark):
     assert found[None].text == "no id" and found[3].score == "kept"
 
 
+def test_lines_of_different_documents_are_no_passage(spark):
+    for k in range(6):
+        a, b, long = prose(f"a{k}", 25), prose(f"b{k}", 25), prose(f"c{k}", 60)
+        texts = [f"{prose(1, 9)}\n{a}\n{prose(2, 9)}", f"{b}\n{prose(3, 9)}", f"{a}\n{b}", f"x\n{a}\n{b}", long, f"{prose(4, 9)}\n{long}\ny"]
+        found = {r.doc_id: r.removed_lines for r in remove_repeated_passages(documents(spark, texts)).collect()}
+        assert found[0] == found[1] == found[2] == found[4] == 0  # a and b are new together in the third
+        assert found[3] in (0, 2) and found[5] in (0, 1)  # a short passage may go unnoticed, but never in part
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         "Released under the MIT License. Not the MIT-License? The mit\nlicense!", "GNU General Public License, or general public", "mit é license",
@@ -306,7 +324,7 @@ def test_creative_commons_notices_in_their_usual_wording(spark):
 
 
 @pytest.mark.parametrize("operator", [
-    lambda d: pack_documents(d, BPE, end_id=0), near_duplicates, quality_rules, remove_repeated_passages, scan_licenses,
+    lambda d: pack_documents(d, BPE, end_id=0), near_duplicates, lambda d: quality_rules(d, language_references(d, d)), remove_repeated_passages, scan_licenses,
     lambda d: encode_pieces(d, PIECES), lambda d: count_section_tokens(d, BPE, ["text"]),
 ])
 def test_empty_tables_give_empty_results(spark, operator):
