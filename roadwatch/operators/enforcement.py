@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import floor_div
-from roadwatch.schema import TRAFFIC_FINE
+from roadwatch.functions.columns import all_not_null, floor_div
+from roadwatch.operators.sessions import ZONE_FIRST_SEG, ZONE_LAST_SEG
+from roadwatch.operators.speed import SPEED_LIMIT_MPH
+from roadwatch.schema import REPORT_FIELDS, TRAFFIC_FINE
 
 RESULT_SPEED = "speedfines"
 RESULT_AVG = "avgspeedfines"
 RESULT_ACCIDENTS = "accidents"
 
 
+def relevant_reports(reports: DataFrame) -> DataFrame:
+    """The reports that some rule needs with its default limits: fast ones, stopped ones, and those in the speed zone.
+
+    The three results over these equal the results over all reports.
+    """
+    needed = (F.col("spd") > SPEED_LIMIT_MPH) | (F.col("spd") == 0) | F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG)
+    return reports.where(all_not_null(REPORT_FIELDS) & needed)
+
+
 def _null(name: str) -> F.Column:
     return F.lit(None).cast(TRAFFIC_FINE[name].dataType).alias(name)
 

@@ -3,9 +3,8 @@
 ``traffic_fines`` is the job's plan as one tagged DataFrame.  ``run_batch``
 is the command-line job: it reads one input path of feed text, validates
 every line before anything is written, and writes ``speedfines.csv``,
-``avgspeedfines.csv`` and ``accidents.csv`` into the output folder.  The
-parsed reports are persisted once, so the three results share a single read
-of the input.  ``traffic_fines_per_file`` runs the same job independently
+``avgspeedfines.csv`` and ``accidents.csv`` into the output folder, all from
+one read of the input.  ``traffic_fines_per_file`` runs the same job independently
 for every landed feed file, as one distributed plan keyed by ``source_file``.
 
 Run it as ``python -m roadwatch.plans.job INPUT OUTPUT``.
@@ -21,12 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import accidents
-from roadwatch.operators.enforcement import tag_results
+from roadwatch.operators.enforcement import relevant_reports, tag_results
 from roadwatch.operators.sessions import avg_speed_fines
 from roadwatch.operators.speed import SPEED_FINE_COLUMNS, speed_fines, speeding_reports
-from roadwatch.schema import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, REPORT_FIELDS, SPEED_FINES_FILE
+from roadwatch.schema import (
+    ACCIDENT,
+    ACCIDENTS_FILE,
+    AVG_SPEED_FINE,
+    AVG_SPEED_FINES_FILE,
+    REPORT_FIELDS,
+    SPEED_FINE,
+    SPEED_FINES_FILE,
+)
 from roadwatch.sources.feed import judge_lines, read_feed_text
-from roadwatch.sources.sinks import write_csv_file, write_csv_folder
+from roadwatch.sources.sinks import read_csv_result, write_csv_file, write_csv_folder
 
 
 class MalformedInput(ValueError):
@@ -41,45 +48,53 @@ def traffic_fines(reports: DataFrame) -> DataFrame:
 def write_results(reports: DataFrame, output: str, single_files: bool = True) -> None:
     """Write the three results under ``output``, replacing earlier output.
 
-    ``single_files`` gives the fixed-name files; otherwise each result is a
-    folder of part files written in parallel, which scales with the data.
+    The input is read once: the few rows that some rule needs are kept for all
+    three.  ``single_files`` gives the fixed-name files; otherwise each result is
+    a folder of part files written in parallel, which scales with the data.
     """
+    relevant = relevant_reports(reports).select(*REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     results = (
-        (SPEED_FINES_FILE, speed_fines(reports)),
-        (AVG_SPEED_FINES_FILE, avg_speed_fines(reports)),
-        (ACCIDENTS_FILE, accidents(reports)),
+        (SPEED_FINES_FILE, speed_fines(relevant)),
+        (AVG_SPEED_FINES_FILE, avg_speed_fines(relevant)),
+        (ACCIDENTS_FILE, accidents(relevant)),
     )
-    for name, df in results:
-        if single_files:
-            write_csv_file(df, output, name)
-        else:
-            write_csv_folder(df, f"{output.rstrip('/')}/{name}")
+    try:
+        for name, df in results:
+            if single_files:
+                write_csv_file(df, output, name)
+            else:
+                write_csv_folder(df, f"{output.rstrip('/')}/{name}")
+    finally:
+        relevant.unpersist()
 
 
-def parse_strict(lines: DataFrame) -> DataFrame:
-    """Typed reports of ``lines``; raises :class:`MalformedInput` if any line is malformed.
+def read_results(spark: SparkSession, output: str) -> DataFrame:
+    """The three written results, tagged and null-padded to one schema."""
+    files = ((SPEED_FINES_FILE, SPEED_FINE), (AVG_SPEED_FINES_FILE, AVG_SPEED_FINE), (ACCIDENTS_FILE, ACCIDENT))
+    return tag_results(*[read_csv_result(spark, f"{output.rstrip('/')}/{name}", schema) for name, schema in files])
 
-    The check is one aggregate over the judged lines, run before any output
-    is written.  The judged lines are persisted so the check and the writes
-    that follow read the input once.
-    """
-    judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+
+def reject_malformed(judged: DataFrame) -> None:
+    """Raise :class:`MalformedInput` if any judged line is malformed: one aggregate, run before anything is written."""
     bad = judged.where(~F.col("valid")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("source_file", "line")).alias("first")
     ).first()
     if bad["n"]:
-        judged.unpersist()
         first = bad["first"]
-        raise MalformedInput(
-            f"{bad['n']} malformed line(s); first in {first['source_file']}: {first['line']!r}"
-        )
-    return judged.select(*REPORT_FIELDS)
+        raise MalformedInput(f"{bad['n']} malformed line(s); first in {first['source_file']}: {first['line']!r}")
 
 
 def run_batch(spark: SparkSession, input_path: str, output_path: str, single_files: bool = True) -> None:
-    """The job on a path of feed text: validate everything, then write the three results."""
-    reports = parse_strict(read_feed_text(spark, input_path))
-    write_results(reports, output_path, single_files)
+    """The job on a path of feed text: validate everything, then write the three results.
+
+    The judged lines are kept meanwhile, so the check and the results share one read of the input.
+    """
+    judged = judge_lines(read_feed_text(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reject_malformed(judged)
+        write_results(judged.select(*REPORT_FIELDS), output_path, single_files)
+    finally:
+        judged.unpersist()
 
 
 def traffic_fines_per_file(lines: DataFrame) -> DataFrame:

@@ -97,8 +97,11 @@ def accident_segment_warnings(spark, folder):
     return acc.accident_segment_warnings(_r(spark, folder))
 
 
-def traffic_fines_from_reports(spark, folder):
-    return job.traffic_fines(_r(spark, folder))
+def traffic_fines_from_reports(spark, folder, output=None):
+    """Write the three result files into ``output`` (a fresh working folder by default) and read them back, tagged."""
+    out = output or fresh_folder(spark, "traffic-fines")
+    job.write_results(_r(spark, folder), out)
+    return job.read_results(spark, out)
 
 
 def hourly_enforcement_summary(spark, folder):

@@ -63,6 +63,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    _, fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_csv_file(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as the single headerless CSV file ``folder/name``, replacing it.
 

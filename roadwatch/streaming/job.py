@@ -10,7 +10,11 @@ restored from the checkpoint.
 
 Run it as ``python -m roadwatch.streaming.job INPUT OUTPUT CHECKPOINTS``,
 where INPUT is a folder that report Parquet files land in, or with ``--text``
-a folder that raw feed text files land in.
+a folder that raw feed text files land in.  The folder's content is taken as the
+whole input: once it is used up, every open session and window is closed and
+emitted, so the three sinks hold what the batch job gives.  With ``--every`` the
+job runs on and waits for more, and with ``--keep-open`` it stops but leaves open
+sessions and windows to the next run.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators.enforcement import tag_results
 from roadwatch.schema import ACCIDENT, AVG_SPEED_FINE, SPEED_FINE
-from roadwatch.sources.sinks import csv_ready, read_csv_result
+from roadwatch.sources.sinks import csv_ready, path_exists, read_csv_result
 from roadwatch.streaming.queries import DEFAULT_DELAY, stream_accidents, stream_avg_speed_fines, stream_speed_fines
+from roadwatch.streaming.replay import MARKER_TIMES, REPLAY_SCHEMA, marker_rows, read_report_replay
 from roadwatch.streaming.sources import read_feed_text, read_report_files
 
 # Sink names: one output folder and one checkpoint folder each.
@@ -32,6 +37,9 @@ SPEED_SINK = "speedfines"
 AVG_SINK = "avgspeedfines"
 ACCIDENTS_SINK = "accidents"
 
+# Folders beside the sinks' checkpoints: the markers that end the input, and a sign that all is emitted.
+END, FINISHED = "end-of-input", "finished"
+
 SINK_SCHEMAS = {SPEED_SINK: SPEED_FINE, AVG_SINK: AVG_SPEED_FINE, ACCIDENTS_SINK: ACCIDENT}
 
 
@@ -96,6 +104,23 @@ def read_sinks(spark: SparkSession, output: str) -> DataFrame:
     return tag_results(parts[SPEED_SINK], parts[AVG_SINK], parts[ACCIDENTS_SINK])
 
 
+def with_end(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """The stream, followed by the end-of-input markers once :func:`close_input` has placed them below ``checkpoint``.
+
+    They take one micro-batch each: the first moves the watermark past every
+    session and window, and the batch of the second emits these.
+    """
+    spark, folder = stream.sparkSession, f"{checkpoint.rstrip('/')}/{END}"
+    marker_rows(spark, 0).limit(0).write.mode("ignore").parquet(folder)
+    return stream.select(REPLAY_SCHEMA.names).unionByName(read_report_replay(spark, folder, files_per_batch=1))
+
+
+def close_input(spark: SparkSession, checkpoint: str) -> None:
+    """Place the end-of-input markers; more of them than needed do no harm."""
+    for time_s in MARKER_TIMES:
+        marker_rows(spark, time_s).coalesce(1).write.mode("append").parquet(f"{checkpoint.rstrip('/')}/{END}")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Speed fines, average-speed fines and accidents from a report stream.")
     parser.add_argument("input", help="folder that report Parquet files (or, with --text, feed text files) land in")
@@ -104,11 +129,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--delay", default=DEFAULT_DELAY, help="watermark delay, e.g. '30 seconds'")
     parser.add_argument("--every", default=None, help="run continuously with this trigger interval")
     parser.add_argument("--text", action="store_true", help="the input holds raw feed text; a malformed line stops the job")
+    parser.add_argument("--keep-open", action="store_true", help="more input will follow in a later run: leave open sessions and windows open")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("traffic-fines-stream").getOrCreate()
-    stream = read_feed_text(spark, args.input) if args.text else read_report_files(spark, args.input)
-    await_all(start_traffic_fines_stream(stream, args.output, args.checkpoint, args.delay,
-                                         processing_time=args.every))
+    read = read_feed_text if args.text else read_report_files
+
+    finished = f"{args.checkpoint.rstrip('/')}/{FINISHED}"
+    if path_exists(spark, finished):
+        print("the input of these checkpoints has ended; take new folders for more", file=sys.stderr)
+        return 1
+
+    def run() -> None:
+        stream = with_end(read(spark, args.input), args.checkpoint)
+        await_all(start_traffic_fines_stream(stream, args.output, args.checkpoint, args.delay, processing_time=args.every))
+
+    run()
+    if not args.every and not args.keep_open:
+        close_input(spark, args.checkpoint)
+        run()
+        spark.range(0).write.parquet(finished)
     return 0
 
 

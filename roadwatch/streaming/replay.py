@@ -39,7 +39,8 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
-def _marker_rows(spark: SparkSession, time_s: int) -> DataFrame:
+def marker_rows(spark: SparkSession, time_s: int) -> DataFrame:
+    """One end-of-input marker with this event time."""
     row = {"time": time_s, **MARKER_FIELDS}
     return spark.createDataFrame(
         [tuple(row[f.name] for f in POSITION_REPORT.fields) + (None, True)], REPLAY_SCHEMA
@@ -58,13 +59,13 @@ def stage_report_replay(reports: DataFrame, folder: str, slice_s: int = 3600) ->
         F.lit(False).alias(END_MARKER),
     ).withColumn("_slice", floor_div(micros_of("arrived"), slice_s * 1_000_000))
     slices = _write_in_slice_order(r, folder)
-    _marker_rows(spark, MARKER_TIMES[0]).coalesce(1).write.mode("append").parquet(folder)
+    marker_rows(spark, MARKER_TIMES[0]).coalesce(1).write.mode("append").parquet(folder)
     return len(slices)
 
 
 def close_report_replay(spark: SparkSession, folder: str) -> None:
     """Add the second end-of-input marker, once the stream has consumed everything before it."""
-    _marker_rows(spark, MARKER_TIMES[1]).coalesce(1).write.mode("append").parquet(folder)
+    marker_rows(spark, MARKER_TIMES[1]).coalesce(1).write.mode("append").parquet(folder)
 
 
 def stage_line_replay(lines: DataFrame, folder: str, slice_s: int = 3600) -> int:

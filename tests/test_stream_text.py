@@ -13,6 +13,7 @@ from roadwatch.operators.speed import speed_fines
 from roadwatch.operators.traffic import segment_minute_stats
 from roadwatch.schema import ACCIDENT, AVG_SPEED_FINE, SPEED_FINE
 from roadwatch.sources.sinks import read_csv_result
+from roadwatch.streaming import job
 from roadwatch.streaming.job import ACCIDENTS_SINK, AVG_SINK, SPEED_SINK, await_all, start_traffic_fines_stream
 from roadwatch.streaming.queries import stream_segment_speed_stats
 from roadwatch.streaming.sources import read_feed_text
@@ -46,14 +47,36 @@ def test_text_stream_equals_batch_once_closed(spark):
     _land(f"{root}/in", texts)
     stream = read_feed_text(spark, f"{root}/in", files_per_batch=1)
     await_all(start_traffic_fines_stream(stream, f"{root}/out", f"{root}/ck", delay="1 hour"))
-    batch = reports_df(spark, "\n".join(t.strip() for t in texts))
+    _assert_sinks_equal_batch(spark, f"{root}/out", reports_df(spark, "\n".join(t.strip() for t in texts)))
+
+
+def _assert_sinks_equal_batch(spark, out, batch):
     for name, schema, rule in (
         (SPEED_SINK, SPEED_FINE, speed_fines),
         (AVG_SINK, AVG_SPEED_FINE, avg_speed_fines),
         (ACCIDENTS_SINK, ACCIDENT, accidents),
     ):
-        got = read_csv_result(spark, f"{root}/out/{name}", schema)
-        assert _rows(got) == _rows(rule(batch)), name
+        assert _rows(read_csv_result(spark, f"{out}/{name}", schema)) == _rows(rule(batch)), name
+
+
+def test_the_command_closes_a_finite_input(spark, tmp_path):
+    texts = [AVG_INPUT.strip() + "\n" + ACC_INPUT.strip(), SPEED_INPUT]
+    _land(f"{tmp_path}/in", texts[:1])
+    run = [f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", "--text", "--delay", "1 hour"]
+    assert job.main([*run, "--keep-open"]) == 0  # the second file comes later
+    _land(f"{tmp_path}/in", texts)
+    before = sorted(os.listdir(f"{tmp_path}/in"))
+    assert job.main(run) == 0
+    _assert_sinks_equal_batch(spark, f"{tmp_path}/out", reports_df(spark, "\n".join(t.strip() for t in texts)))
+    assert sorted(os.listdir(f"{tmp_path}/in")) == before
+    assert job.main(run) == 1  # nothing more can follow
+
+
+def test_the_command_closes_a_folder_of_report_tables(spark, tmp_path):
+    batch = reports_df(spark, AVG_INPUT.strip() + "\n" + ACC_INPUT.strip() + "\n" + SPEED_INPUT.strip())
+    batch.coalesce(2).write.parquet(f"{tmp_path}/in")
+    assert job.main([f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", "--delay", "1 hour"]) == 0
+    _assert_sinks_equal_batch(spark, f"{tmp_path}/out", batch)
 
 
 def test_malformed_line_stops_the_text_stream(spark):
