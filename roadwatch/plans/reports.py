@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import enforcement, quality, registry, revisions, sessions, speed, traffic, vehicles
+from roadwatch.operators import enforcement, evidence, quality, registry, revisions, sessions, speed, tracks, traffic, vehicles
 from roadwatch.plans import job
 from roadwatch.sources import feed, upsert
 from roadwatch.schema import (
@@ -41,6 +41,14 @@ def speed_fines_deduplicated(spark, folder):
     return speed.speed_fines_deduplicated(_r(spark, folder))
 
 
+def speed_fine_evidence(spark, folder):
+    return evidence.speed_fine_evidence(_r(spark, folder))
+
+
+def shared_id_tracks(spark, folder):
+    return tracks.shared_id_tracks(_r(spark, folder))
+
+
 def avg_speed_fines(spark, folder):
     return sessions.avg_speed_fines(_r(spark, folder))
 
