@@ -38,9 +38,17 @@ def floor_div(col, n: int) -> Column:
     return F.call_function("div", c, F.lit(n)) - F.when(c % F.lit(n) < 0, 1).otherwise(0)
 
 
-def event_time(col: str = "time") -> Column:
-    """Event time from a column of whole seconds."""
-    return F.timestamp_seconds(F.col(col))
+# Seconds from the epoch that a timestamp can hold, with some days to spare for delays and window ends.
+MOST_SECONDS = 2**63 // 10**6 - 10**6
+
+
+def event_time(col: str | Column = "time") -> Column:
+    """Event time from a column of whole seconds; null where a timestamp cannot hold it.
+
+    A stream leaves such reports out of its sessions and windows.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.between(-MOST_SECONDS, MOST_SECONDS), F.timestamp_seconds(c))
 
 
 # The Unix epoch as a timestamp without time zone.

@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import REPORT_ORDER, all_not_null, event_time, floor_div, report_order
+from roadwatch.functions.columns import REPORT_ORDER, all_not_null, floor_div, report_order
 from roadwatch.operators.scans import assign_blocks, running_count, with_previous
-from roadwatch.operators.sessions import session_summary
+from roadwatch.operators.sessions import merged_intervals
 from roadwatch.schema import REPORT_FIELDS
 
 WINDOW_SIZE_S = 120
@@ -138,20 +138,12 @@ def accident_incidents(reports: DataFrame, gap_s: int = 30, **kw) -> DataFrame:
     """Merge overlapping alerts of one vehicle at one spot into incidents.
 
     An alert joins the current incident when it starts no later than ``gap_s``
-    after the incident's latest end.  That is the union of the intervals
-    [time1, time2 + gap_s], which a session window with a per-alert gap
-    computes with partial merging on both sides of the exchange.
+    after the incident's latest end.
     """
-    a = accidents(reports, **kw)
-    a = a.withColumn("_ts", event_time("time1")).withColumn(
-        "_gap", F.make_interval(secs=(F.col("time2") - F.col("time1") + F.lit(gap_s)).cast("decimal(18,6)"))
-    )
-    g = a.groupBy("vid", "xway", "dir", "seg", "pos", F.session_window("_ts", F.col("_gap")).alias("_s")).agg(
-        F.min("time1").alias("start_time"),
-        F.max("time2").alias("end_time"),
-        F.count(F.lit(1)).alias("n_alerts"),
-    )
-    return g.select("vid", "xway", "dir", "seg", "pos", "start_time", "end_time", "n_alerts")
+    merges = {"start_time": F.min, "end_time": F.max, "n_alerts": F.sum}
+    a = accidents(reports, **kw).withColumnsRenamed({"time1": "start_time", "time2": "end_time"}).withColumn("n_alerts", F.lit(1).cast("long"))
+    spot = ("vid", "xway", "dir", "seg", "pos")
+    return merged_intervals(a, spot, "start_time", "end_time", gap_s, merges).select(*spot, "start_time", "end_time", "n_alerts")
 
 
 def incident_upstream(incidents: DataFrame, reach: int = 4) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Average-speed control and trips: per-vehicle session windows.
+"""Average-speed control and trips: per-vehicle sessions.
 
 A session is a run of one vehicle's reports in which no two consecutive
 reports are more than ``gap_s`` seconds apart (exactly the gap still joins).
-Sessions are computed with ``session_window`` grouped by vehicle: Spark merges
-sessions inside each input partition before the exchange and again after it,
-so even a transponder id shared by many vehicles (vid 0) reaches the final
-merge as a few partial sessions per partition instead of all of its rows.
+A transponder id shared by many vehicles (vid 0) can hold a large part of all
+reports, so sessions are found in two steps: first within blocks of time, which
+spread over tasks, and then by stitching the few resulting fragments of each
+vehicle at the block borders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import (
@@ -20,6 +20,7 @@ from roadwatch.functions.columns import (
     all_not_null,
     average_speed,
     event_time,
+    floor_div,
     report_order,
 )
 from roadwatch.schema import REPORT_FIELDS
@@ -33,26 +34,53 @@ AVG_SPEED_LIMIT_MPH = 60.0
 AVG_SPEED_FINE_COLUMNS = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
 
 
+# Seconds of a block in which the fragments of sessions are found.
+SESSION_BLOCK_S = 3600
+
+# What a session holds: for each column, its aggregate over reports and the function that merges two parts of a session.
+Measures = Mapping[str, tuple[Column, Callable[[str], Column]]]
+
+
+def merged_intervals(
+    parts: DataFrame, keys: Sequence[str], first: str, last: str, gap_s: int, merges: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Merge rows of equal ``keys`` whose intervals [first, last] are at most ``gap_s`` apart, directly or through others.
+
+    ``merges`` names the columns of the result and how each is merged.  The
+    rows are sorted per key, so there should be few of them for any key.
+    """
+    order = Window.partitionBy(*keys).orderBy(first, last)
+    reached = F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # A difference beyond 64 bits is null, and surely a gap.
+    starts = F.coalesce(F.try_subtract(F.col(first), reached) > gap_s, F.lit(True)).cast("long")
+    numbered = parts.withColumn("_starts", starts).withColumn("_number", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_number").agg(*[merge(c).alias(c) for c, merge in merges.items()]).drop("_number")
+
+
 def session_summary(
     df: DataFrame,
     keys: Sequence[str],
     gap_s: int,
-    aggs: Sequence[Column],
+    measures: Measures,
     watermark_delay: str | None = None,
+    block_s: int = SESSION_BLOCK_S,
 ) -> DataFrame:
-    """Group ``df`` by ``keys`` and event-time sessions of ``gap_s`` seconds.
+    """The ``measures`` of every session of ``gap_s`` seconds, per ``keys``.
 
     ``df`` needs a ``time`` column in seconds.  With ``watermark_delay`` the
-    event time gets a watermark, as a streaming aggregation requires.
+    sessions are those of a stream, whose state Spark keeps per key; the event
+    time then gets a watermark.
     """
-    d = df.withColumn("_ts", event_time("time"))
+    aggs = [column.alias(name) for name, (column, _) in measures.items()]
     if watermark_delay is not None:
-        d = d.withWatermark("_ts", watermark_delay)
-    return (
-        d.groupBy(*keys, F.session_window("_ts", f"{gap_s} seconds").alias("_session"))
-        .agg(*aggs)
-        .drop("_session")
+        d = df.withColumn("_ts", event_time("time")).withWatermark("_ts", watermark_delay)
+        return d.groupBy(*keys, F.session_window("_ts", f"{gap_s} seconds").alias("_session")).agg(*aggs).drop("_session")
+    # Within a block the time since its start will do, so no report time is too large for a timestamp.
+    d = df.withColumn("_block", floor_div("time", block_s)).withColumn("_ts", F.timestamp_seconds(F.pmod(F.col("time"), F.lit(block_s))))
+    fragments = d.groupBy(*keys, "_block", F.session_window("_ts", f"{gap_s} seconds").alias("_session")).agg(
+        *aggs, F.min("time").alias("_from"), F.max("time").alias("_to")
     )
+    return merged_intervals(fragments, keys, "_from", "_to", gap_s, {name: merge for name, (_, merge) in measures.items()})
 
 
 def _filtered(df: DataFrame, cond: Column, passthrough: str | None) -> DataFrame:
@@ -75,22 +103,20 @@ def zone_reports(
     return reports.where(all_not_null(REPORT_FIELDS) & F.col("seg").between(first_seg, last_seg))
 
 
-def _zone_session_aggs(ramp_lanes, first_seg, last_seg, passthrough) -> list[Column]:
-    last = F.max(report_order()).alias("_last")
-    aggs = [
-        F.min("time").alias("time1"),
-        F.max("time").alias("time2"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
-        last,
-        F.coalesce(F.bool_or(F.col("lane").isin(*ramp_lanes)), F.lit(False)).alias("used_ramp"),
-        F.count(F.lit(1)).alias("n_reports"),
-        F.coalesce(F.bool_or(F.col("seg") == first_seg), F.lit(False)).alias("reached_first"),
-        F.coalesce(F.bool_or(F.col("seg") == last_seg), F.lit(False)).alias("reached_last"),
-    ]
+def _visit_measures(ramp_lanes: Sequence[int], passthrough: str | None) -> dict[str, tuple[Column, Callable[[str], Column]]]:
+    """What average-speed control needs to know of a visit."""
+    measures = {
+        "time1": (F.min("time"), F.min),
+        "time2": (F.max("time"), F.max),
+        "min_pos": (F.min("pos"), F.min),
+        "max_pos": (F.max("pos"), F.max),
+        "_last": (F.max(report_order()), F.max),
+        "used_ramp": (F.coalesce(F.bool_or(F.col("lane").isin(*ramp_lanes)), F.lit(False)), F.bool_or),
+        "n_reports": (F.count(F.lit(1)), F.sum),
+    }
     if passthrough is not None:
-        aggs.append(F.max(passthrough).alias(passthrough))
-    return aggs
+        measures[passthrough] = (F.max(passthrough), F.max)
+    return measures
 
 
 def zone_session_summary(
@@ -102,6 +128,7 @@ def zone_session_summary(
     ramp_lanes: Sequence[int] = RAMP_LANES,
     watermark_delay: str | None = None,
     passthrough: str | None = None,
+    block_s: int = SESSION_BLOCK_S,
 ) -> DataFrame:
     """All zone sessions with every measure the zone rules need.
 
@@ -110,10 +137,11 @@ def zone_session_summary(
     """
     cond = all_not_null(REPORT_FIELDS) & F.col("seg").between(first_seg, last_seg)
     zone = _filtered(reports, cond, passthrough)
-    s = session_summary(
-        zone, keys, gap_s, _zone_session_aggs(ramp_lanes, first_seg, last_seg, passthrough),
-        watermark_delay,
-    )
+    measures = _visit_measures(ramp_lanes, passthrough) | {
+        "reached_first": (F.coalesce(F.bool_or(F.col("seg") == first_seg), F.lit(False)), F.bool_or),
+        "reached_last": (F.coalesce(F.bool_or(F.col("seg") == last_seg), F.lit(False)), F.bool_or),
+    }
+    s = session_summary(zone, keys, gap_s, measures, watermark_delay, block_s)
     s = _drop_flagged(s, passthrough)
     return s.select(
         *keys, "time1", "time2", "min_pos", "max_pos",
@@ -240,18 +268,7 @@ def zone_table_sessions(
 ) -> DataFrame:
     """Sessions per zone and vehicle, each zone on its own reports."""
     paired = zone_table_reports(reports, zones, passthrough)
-    aggs = [
-        F.min("time").alias("time1"),
-        F.max("time").alias("time2"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
-        F.max(report_order()).alias("_last"),
-        F.coalesce(F.bool_or(F.col("lane").isin(*ramp_lanes)), F.lit(False)).alias("used_ramp"),
-        F.count(F.lit(1)).alias("n_reports"),
-    ]
-    if passthrough is not None:
-        aggs.append(F.max(passthrough).alias(passthrough))
-    s = session_summary(paired, ("zone_id", "limit_mph", "vid"), gap_s, aggs, watermark_delay)
+    s = session_summary(paired, ("zone_id", "limit_mph", "vid"), gap_s, _visit_measures(ramp_lanes, passthrough), watermark_delay)
     s = _drop_flagged(s, passthrough)
     return s.select(
         "zone_id", "limit_mph", "vid", "time1", "time2", "min_pos", "max_pos",
@@ -286,18 +303,18 @@ def zone_compliance_summary(reports: DataFrame, zones: DataFrame, **kw) -> DataF
     )
 
 
-def vehicle_trips(reports: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+def vehicle_trips(reports: DataFrame, gap_s: int = SESSION_GAP_S, block_s: int = SESSION_BLOCK_S) -> DataFrame:
     """Cut each vehicle's valid reports into trips at silences longer than ``gap_s``."""
     valid = reports.where(all_not_null(REPORT_FIELDS))
-    aggs = [
-        F.min("time").alias("time1"),
-        F.max("time").alias("time2"),
-        F.count(F.lit(1)).alias("n_reports"),
-        F.min(report_order()).alias("_first"),
-        F.max(report_order()).alias("_last"),
-        F.max("spd").alias("max_spd"),
-    ]
-    t = session_summary(valid, ("vid",), gap_s, aggs)
+    measures = {
+        "time1": (F.min("time"), F.min),
+        "time2": (F.max("time"), F.max),
+        "n_reports": (F.count(F.lit(1)), F.sum),
+        "_first": (F.min(report_order()), F.min),
+        "_last": (F.max(report_order()), F.max),
+        "max_spd": (F.max("spd"), F.max),
+    }
+    t = session_summary(valid, ("vid",), gap_s, measures, block_s=block_s)
     return t.select(
         "vid", "time1", "time2", "n_reports",
         F.col("_first.xway").alias("first_xway"), F.col("_first.dir").alias("first_dir"),
@@ -318,12 +335,12 @@ def vehicle_segment_travel_times(reports: DataFrame, gap_s: int = SESSION_GAP_S)
     every segment it reports from.
     """
     valid = reports.where(all_not_null(REPORT_FIELDS))
-    aggs = [
-        F.min("time").alias("entry_time"),
-        F.max("time").alias("exit_time"),
-        F.count(F.lit(1)).alias("n_reports"),
-    ]
-    v = session_summary(valid, ("vid", "xway", "dir", "seg"), gap_s, aggs)
+    measures = {
+        "entry_time": (F.min("time"), F.min),
+        "exit_time": (F.max("time"), F.max),
+        "n_reports": (F.count(F.lit(1)), F.sum),
+    }
+    v = session_summary(valid, ("vid", "xway", "dir", "seg"), gap_s, measures)
     return v.select(
         "vid", "xway", "dir", "seg", "entry_time", "exit_time", "n_reports",
         (F.col("exit_time") - F.col("entry_time")).alias("travel_s"),

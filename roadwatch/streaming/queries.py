@@ -121,11 +121,12 @@ def stream_accidents(
     time, so a late report counts for every window that is still open.  The last
     window of a report ends up to ``size_s`` after it, which the delay makes up for.
     """
-    stopped = stream.where(F.col(END_MARKER) | (all_not_null(REPORT_FIELDS) & (F.col("spd") == 0)))
+    in_range = event_time("time").isNotNull() & event_time(F.col("time") + F.lit(EVENT_TIME_SHIFT_S)).isNotNull()
+    stopped = stream.where(F.col(END_MARKER) | (all_not_null(REPORT_FIELDS) & (F.col("spd") == 0) & in_range))
     rows = (
         stopped.select(*REPORT_ORDER, "vid", END_MARKER)
         .withColumn("window_start", F.explode(window_starts(size_s, slide_s)))
-        .withColumn("_ts", F.timestamp_seconds(F.col("window_start") + F.lit(size_s + EVENT_TIME_SHIFT_S)))
+        .withColumn("_ts", event_time(F.col("window_start") + F.lit(size_s + EVENT_TIME_SHIFT_S)))
         .withWatermark("_ts", f"{delay} {size_s} seconds")
     )
     state_schema = T.StructType([T.StructField("rows", T.StringType())])
