@@ -1,10 +1,11 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-The texts are split into shards, each with an FM-index over its words.  The
-indexes first count all pairs of words, by fingerprints that take little room.
-Longer phrases can only be frequent if all pairs in them are, so each shard gets
-back which of its pairs are frequent over all shards and extends only these.  The
-phrases it finds are counted by their text, so the sums over all shards are exact.
+The texts are split into shards, each with an FM-index over its words, built in
+memory from the stored sequence of word numbers.  The indexes first count all
+pairs of words, by fingerprints that take little room.  Longer phrases can only be
+frequent if all pairs in them are, so each shard gets back which of its pairs are
+frequent over all shards and extends only these.  The phrases it finds are counted
+by their text, so the sums over all shards are exact.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.shared import written
-from roadwatch.llm.word_index import BREAK, Phrases, WordIndex, transform
+from roadwatch.llm.word_index import BREAK, Phrases, WordIndex
 from roadwatch.llm.words import mix, slices, word_hashes
 
 #: Words of a phrase at most, occurrences at least, and phrases reported for each language.
@@ -57,15 +58,15 @@ def _pieces(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, piece
 
 
-def _index(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's different words, how often each occurs, and the two transforms of its sequence."""
+def _numbered(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A shard's different words, how often each occurs, and the sequence of their numbers from 1, with a BREAK before each piece."""
     parts = [_pieces(text[start:stop]) for start, stop in slices(text)]
     coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
     codes = coded.indices.to_numpy() + 1
     begins = np.concatenate([np.diff(piece, prepend=-1) != 0 for _, piece in parts])
     sequence = np.insert(codes, np.flatnonzero(begins), BREAK).astype(np.int32)
     counts = np.bincount(codes, minlength=len(coded.dictionary) + 1)[1:]
-    return coded.dictionary, counts, transform(sequence, LONGEST), transform(sequence[::-1], LONGEST)
+    return coded.dictionary, counts, sequence
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -82,31 +83,27 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes())
-
-
 def _as_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _shards(docs: DataFrame) -> DataFrame:
-    """(shard, lang, words, counts, left, right): the index of each part of the texts of a language."""
+    """(shard, lang, words, counts, sequence): parts of the texts of each language, in numbered words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for table in _portions(batches):
             for lang in pc.unique(table.column(0)).to_pylist():
                 texts = table.filter(pc.equal(table.column(0), lang)).column(1)
-                words, counts, left, right = _index(pa.concat_arrays([c.cast(pa.large_string()) for c in texts.chunks]))
+                words, counts, sequence = _numbered(pa.concat_arrays([c.cast(pa.large_string()) for c in texts.chunks]))
                 number += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([lang]), _as_list(words.cast(pa.string())), _as_list(pa.array(counts)),
-                     pa.array([_packed(left)], pa.binary()), pa.array([_packed(right)], pa.binary())],
-                    ["shard", "lang", "words", "counts", "left", "right"],
+                     pa.array([zstandard.compress(sequence.tobytes())], pa.binary())],
+                    ["shard", "lang", "words", "counts", "sequence"],
                 )
 
-    return docs.mapInArrow(build, "shard bigint, lang string, words array<string>, counts array<bigint>, left binary, right binary")
+    return docs.mapInArrow(build, "shard bigint, lang string, words array<string>, counts array<bigint>, sequence binary")
 
 
 def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, WordIndex]]:
@@ -114,28 +111,33 @@ def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            left, right = (np.frombuffer(zstandard.decompress(row[side].as_buffer()), np.int32) for side in ("left", "right"))
-            yield row, row["words"].values, WordIndex(left, right)
+            yield row, row["words"].values, WordIndex(np.frombuffer(zstandard.decompress(row["sequence"].as_buffer()), np.int32), LONGEST)
+
+
+def _marked_pairs(row: dict, words: pa.Array, index: WordIndex) -> tuple[Phrases, np.ndarray]:
+    """All pairs of words in a shard, and a fingerprint of each pair and its language.
+
+    Fingerprints have 40 bits.  Where two pairs share one, both may seem frequent, which costs time but changes no count.
+    """
+    pairs = index.extended(index.single_words(), to_left=True)
+    marks = np.append(np.uint64(0), word_hashes(words)[0])
+    lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
+    return pairs, (mix(mix(marks[pairs.words[:, 0]] + lang) + marks[pairs.words[:, 1]]) >> np.uint64(24)).astype(np.int64)
 
 
 def _pairs(shards: DataFrame) -> DataFrame:
-    """(pair, shard, number, n): a fingerprint of each pair of words and its language, and its number within the shard."""
+    """(pair, shard, n): the fingerprint of each pair of words in a shard, and its occurrences there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, index in _indexes(batches):
-            pairs = index.extended(index.single_words(), to_left=True)
-            marks = np.append(np.uint64(0), word_hashes(words)[0])
-            lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
-            mark = mix(mix(marks[pairs.words[:, 0]] + lang) + marks[pairs.words[:, 1]]).view(np.int64)
-            for at in range(0, len(mark), 1 << 16):
-                some = slice(at, at + (1 << 16))
-                n = pairs.count[some]
+            pairs, marks = _marked_pairs(row, words, index)
+            for at in range(0, len(marks), 1 << 16):
+                some = marks[at : at + (1 << 16)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mark[some]), pa.array(np.full(len(n), row["shard"].as_py())), pa.array(np.arange(at, at + len(n), dtype=np.int32)), pa.array(n)],
-                    ["pair", "shard", "number", "n"],
+                    [pa.array(some), pa.repeat(row["shard"], len(some)), pa.array(pairs.count[at : at + len(some)])], ["pair", "shard", "n"]
                 )
 
-    return shards.select("shard", "lang", "words", "left", "right").mapInArrow(count, "pair bigint, shard bigint, number int, n bigint")
+    return shards.select("shard", "lang", "words", "sequence").mapInArrow(count, "pair bigint, shard bigint, n bigint")
 
 
 def _texts(words: pa.Array, phrases: Phrases) -> pa.Array:
@@ -143,11 +145,12 @@ def _texts(words: pa.Array, phrases: Phrases) -> pa.Array:
 
 
 def _long_phrases(shards: DataFrame) -> DataFrame:
-    """(lang, phrase, n) for the phrases of each shard made of its frequent pairs, the numbers in the column frequent."""
+    """(lang, phrase, n) for the phrases of each shard made of its frequent pairs, whose fingerprints the column frequent has."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, index in _indexes(batches):
-            pairs = index.extended(index.single_words(), to_left=True).chosen(np.sort(row["frequent"].values.to_numpy()))
+            pairs, marks = _marked_pairs(row, words, index)
+            pairs = pairs.chosen(np.isin(marks, row["frequent"].values.to_numpy()))
             known = np.sort(pairs.words[:, 0] << 32 | pairs.words[:, 1])
             phrases, to_left = pairs, False
             while True:
@@ -163,15 +166,15 @@ def _long_phrases(shards: DataFrame) -> DataFrame:
                 x, y = phrases.words[:, :2].T if to_left else phrases.words[:, -2:].T
                 phrases, to_left = phrases.chosen(np.isin(x << 32 | y, known)), not to_left
 
-    return shards.select("lang", "words", "left", "right", "frequent").mapInArrow(grow, "lang string, phrase string, n bigint")
+    return shards.select("lang", "words", "sequence", "frequent").mapInArrow(grow, "lang string, phrase string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, f) for all frequent phrases of one to LONGEST words, and (lang, n), the number of all words."""
     given = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
-    shards = written(_shards(given), "word-indexes")
+    shards = written(_shards(given), "word-shards")
     frequent = _pairs(shards).withColumn("f", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("f") >= least_count)
-    frequent = frequent.groupBy("shard").agg(F.collect_list("number").alias("frequent"))  # no longer than the shard itself
+    frequent = frequent.groupBy("shard").agg(F.collect_list("pair").alias("frequent"))  # no longer than the shard itself
     longer = _long_phrases(shards.join(frequent, "shard"))
     words = shards.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))))
     counted = words.unionByName(longer).groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least_count)

@@ -10,6 +10,7 @@ right; so phrases grow word by word, each with its exact number of occurrences.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -43,16 +44,26 @@ class Phrases:
 
 
 class WordIndex:
-    """Finds all extensions of phrases at once, from the transforms of a sequence and of its reverse."""
+    """Finds all extensions of phrases at once, for phrases of up to so many words."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray):
-        self.counts = np.bincount(left)
+    def __init__(self, sequence: np.ndarray, longest: int):
+        self.sequence, self.longest = sequence, longest
+        self.counts = np.bincount(sequence)
         self.sorted = np.repeat(np.arange(len(self.counts)), self.counts)
-        # Where the place one word further on stands in the order: equal words keep their sequence.
-        self.before, self.after = (self._steps(x) for x in (left, right))
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """For each place in the order of what follows, where the place one word before it stands."""
+        return self._steps(transform(self.sequence, self.longest))
+
+    @cached_property
+    def after(self) -> np.ndarray:
+        """The same for the reversed sequence."""
+        return self._steps(transform(self.sequence[::-1], self.longest))
 
     @staticmethod
     def _steps(words: np.ndarray) -> np.ndarray:
+        # The places of equal words keep their sequence.
         steps = np.empty(len(words), np.int64)
         steps[np.sort(words.astype(np.int64) << 32 | np.arange(len(words))) & 0xFFFFFFFF] = np.arange(len(words))
         return steps
@@ -64,7 +75,8 @@ class WordIndex:
 
     def extended(self, phrases: Phrases, to_left: bool) -> Phrases:
         """Every phrase with each word that stands before it (or after it), in a fixed order."""
-        steps, here, there = (self.before, phrases.left, phrases.right) if to_left else (self.after, phrases.right, phrases.left)
+        steps = self.before if to_left else self.after
+        here, there = (phrases.left, phrases.right) if to_left else (phrases.right, phrases.left)
         begin = np.cumsum(phrases.count) - phrases.count
         places = np.arange(phrases.count.sum()) + np.repeat(here - begin, phrases.count)
         # Steps ascend with the word that they lead to, so this sorts by phrase and word.

@@ -12,7 +12,7 @@ import pytest
 from roadwatch.llm.language import fit_language, predict_language
 from roadwatch.llm.phrases import collocations
 from roadwatch.llm.spelling import letter_runs, spelling_variants
-from roadwatch.llm.word_index import WordIndex, transform
+from roadwatch.llm.word_index import WordIndex
 
 SCHEMA = "doc_id long, text string, lang string, word string, score string, n string, shard string"
 #: Texts made up for these tests: nothing, white space, marks only, other scripts, and a very long one.
@@ -27,7 +27,7 @@ def table(spark, texts, lang="en"):
 
 def test_extensions_count_every_phrase():
     sequence = np.insert(np.random.default_rng(1).integers(0, 5, 3000), 0, 0)
-    index = WordIndex(transform(sequence, 4), transform(sequence[::-1], 4))
+    index = WordIndex(sequence, 4)
     phrases = index.single_words()
     for size, to_left in ((2, True), (3, False), (4, True)):
         phrases = index.extended(phrases, to_left)
