@@ -202,16 +202,6 @@ def stream_unregistered_vehicles(stream: DataFrame, vehicles: DataFrame) -> Data
     )
 
 
-def hourly_counts_update(tagged: DataFrame) -> DataFrame:
-    """Per expressway and hour, counts of the tagged results so far; for update mode."""
-    r = F.col("result")
-    return tagged.groupBy("xway", floor_div("time1", 3600).alias("hour")).agg(
-        F.count(F.when(r == "speedfines", 1)).alias("n_speed_fines"),
-        F.count(F.when(r == "avgspeedfines", 1)).alias("n_avg_speed_fines"),
-        F.count(F.when(r == "accidents", 1)).alias("n_accidents"),
-    )
-
-
 def hourly_increments(fines: DataFrame, result: str) -> DataFrame:
     """Per expressway and hour, the number of rows of one result kind in a micro-batch of it.
 
@@ -243,29 +233,3 @@ def ingest_line_batch(batch: DataFrame, table: str, rejects: str, batch_id: int)
         rejected_files(batch).write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch_id={batch_id}")
     finally:
         batch.unpersist()
-
-
-def late_reports(reports: DataFrame, delay_s: int) -> DataFrame:
-    """The reports each windowed branch would drop as late under a watermark delay of ``delay_s``.
-
-    A stream's watermark trails the greatest event time seen so far by the
-    delay, so a report is late when its disorder on arrival (how far it trails
-    the greatest time of all reports that arrived strictly before it) exceeds
-    the delay.  The batch computation over the landed table lists, per branch
-    whose filter the report passes, the report, its disorder and how many
-    seconds beyond the delay it came.
-    """
-    from roadwatch.operators.quality import with_disorder
-    from roadwatch.operators.sessions import ZONE_FIRST_SEG, ZONE_LAST_SEG
-
-    d = with_disorder(reports).where(F.col("disorder") > F.lit(delay_s))
-    valid = all_not_null(REPORT_FIELDS)
-    branch = F.array_compact(F.array(
-        F.when(valid & F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG), F.lit("avgspeedfines")),
-        F.when(valid & (F.col("spd") == 0), F.lit("accidents")),
-        F.when(valid, F.lit("segment_speed_stats")),
-    ))
-    return d.select(
-        F.explode(branch).alias("branch"), *REPORT_FIELDS, "arrived", "disorder",
-        (F.col("disorder") - F.lit(delay_s)).alias("seconds_late"),
-    )

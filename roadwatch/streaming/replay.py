@@ -87,14 +87,32 @@ def _write_in_slice_order(r: DataFrame, folder: str, cluster_by: str | None = No
     r.write.mode("overwrite").partitionBy("_slice").parquet(by_slice)
     staged = spark.read.parquet(by_slice)
     slices = [row[0] for row in staged.select("_slice").distinct().orderBy("_slice").collect()]
+    known: set[str] = set()
     for s in slices:
         part = staged.where(F.col("_slice") == s).drop("_slice")
-        if cluster_by:
-            part = part.repartition(cluster_by)
+        part = part.repartition(cluster_by) if cluster_by else part.repartitionByRange("arrived")
         part.write.mode("append").parquet(folder)
+        known = _stamp_in_order(spark, folder, known)
     return slices
 
 
+def _stamp_in_order(spark: SparkSession, folder: str, known: set[str]) -> set[str]:
+    """Give the new part files of ``folder`` ascending modification times, by which a stream orders them.
+
+    Part numbers follow the range partitions, so a stream meets the rows of one
+    slice in the order they arrived, file by file.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = {s.getPath().getName(): s for s in fs.listStatus(path)}
+    new = sorted(name for name in files if name.startswith("part-") and name not in known)
+    first = min((files[name].getModificationTime() for name in new), default=0)
+    for i, name in enumerate(new):
+        fs.setTimes(files[name].getPath(), first + i, -1)
+    return known | set(new)
+
+
 def read_report_replay(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
     """The staged reports as a stream, a few files per micro-batch, in the order written."""
     return (
