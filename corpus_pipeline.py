@@ -24,8 +24,9 @@ from roadwatch.llm.toxicity import score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are not toxic, by a model learned from the labelled ones."""
-    scored = score_toxicity(docs.select(F.struct("*").alias("document"), "text"), toxicity_model(spark, sf_dir))
-    return scored.where(F.col("score") < TOXIC).select("document.*")
+    others = [c for c in docs.columns if c != "text"]
+    scored = score_toxicity(docs.select(F.struct(*others).alias("others"), "text"), toxicity_model(spark, sf_dir))
+    return scored.where(F.col("score") < TOXIC).select("others.*", "text").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
