@@ -2,9 +2,9 @@
 
 The texts are split into shards, each with an FM-index over its words, built in
 memory from the stored sequence of word numbers.  The indexes first count all
-pairs of words, by fingerprints that take little room.  Longer phrases can only be
-frequent if all pairs in them are, so each shard gets back which of its pairs are
-frequent over all shards and extends only these.  The phrases it finds are counted
+pairs of words, by fingerprints that take little room.  A longer phrase can only be
+frequent if its parts are, so each shard gets back which of its phrases are frequent
+over all shards and extends only these by another word.  In the end they are counted
 by their text, so the sums over all shards are exact.
 """
 
@@ -114,68 +114,89 @@ def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array
             yield row, row["words"].values, WordIndex(np.frombuffer(zstandard.decompress(row["sequence"].as_buffer()), np.int32), LONGEST)
 
 
-def _marked_pairs(row: dict, words: pa.Array, index: WordIndex) -> tuple[Phrases, np.ndarray]:
-    """All pairs of words in a shard, and a fingerprint of each pair and its language.
+def _marks(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Fingerprints of phrases, given by the hashes of their words.
 
-    Fingerprints have 40 bits.  Where two pairs share one, both may seem frequent, which costs time but changes no count.
+    They have 40 bits.  Where two phrases share one, both may seem frequent, which costs time but changes no count.
     """
-    pairs = index.extended(index.single_words(), to_left=True)
-    marks = np.append(np.uint64(0), word_hashes(words)[0])
-    lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
-    return pairs, (mix(mix(marks[pairs.words[:, 0]] + lang) + marks[pairs.words[:, 1]]) >> np.uint64(24)).astype(np.int64)
+    mark = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        mark = mix(mark + hashes[column])
+    return (mark >> np.uint64(24)).astype(np.int64)
+
 
+def _candidates(row: dict, words: pa.Array, index: WordIndex, size: int) -> Iterator[tuple[Phrases, np.ndarray]]:
+    """The phrases of a shard, from pairs to so many words, that may be frequent, with their fingerprints.
 
-def _pairs(shards: DataFrame) -> DataFrame:
-    """(pair, shard, n): the fingerprint of each pair of words in a shard, and its occurrences there."""
+    The row's column frequent has the fingerprints of all shorter phrases that are.
+    """
+    lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
+    hashes = np.append(np.uint64(0), word_hashes(words)[0]) + lang
+    frequent = np.sort(row["frequent"].values.to_numpy()) if size > 2 else None
+    phrases = index.single_words()
+    for length in range(2, size + 1):
+        phrases = index.extended(phrases, to_left=length % 2 == 0)
+        if length > 2:
+            parts = [_marks(part, hashes) for part in (phrases.words[:, :-1], phrases.words[:, 1:])]
+            phrases = phrases.chosen(np.isin(parts[0], frequent) & np.isin(parts[1], frequent))
+        marks = _marks(phrases.words, hashes)
+        if length < size:
+            known = np.isin(marks, frequent)
+            phrases, marks = phrases.chosen(known), marks[known]
+        yield phrases, marks
+
+
+def _counted(shards: DataFrame, size: int) -> DataFrame:
+    """(mark, shard, n): fingerprints of the phrases of so many words in each shard, and their occurrences there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, index in _indexes(batches):
-            pairs, marks = _marked_pairs(row, words, index)
+            *_, (phrases, marks) = _candidates(row, words, index, size)
             for at in range(0, len(marks), 1 << 16):
                 some = marks[at : at + (1 << 16)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(some), pa.repeat(row["shard"], len(some)), pa.array(pairs.count[at : at + len(some)])], ["pair", "shard", "n"]
+                    [pa.array(some), pa.repeat(row["shard"], len(some)), pa.array(phrases.count[at : at + len(some)])], ["mark", "shard", "n"]
                 )
 
-    return shards.select("shard", "lang", "words", "sequence").mapInArrow(count, "pair bigint, shard bigint, n bigint")
+    return shards.drop("counts").mapInArrow(count, "mark bigint, shard bigint, n bigint")
 
 
 def _texts(words: pa.Array, phrases: Phrases) -> pa.Array:
     return pc.binary_join_element_wise(*[words.take(pa.array(column - 1)) for column in phrases.words.T], " ")
 
 
-def _long_phrases(shards: DataFrame) -> DataFrame:
-    """(lang, phrase, n) for the phrases of each shard made of its frequent pairs, whose fingerprints the column frequent has."""
+def _named(shards: DataFrame) -> DataFrame:
+    """(lang, phrase, n): the text of each shard's phrases that may be frequent, and their occurrences there."""
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, index in _indexes(batches):
-            pairs, marks = _marked_pairs(row, words, index)
-            pairs = pairs.chosen(np.isin(marks, row["frequent"].values.to_numpy()))
-            known = np.sort(pairs.words[:, 0] << 32 | pairs.words[:, 1])
-            phrases, to_left = pairs, False
-            while True:
-                text = _texts(words, phrases)
-                for at in range(0, len(text), 1 << 16):
-                    some = text[at : at + (1 << 16)]
+            for phrases, _ in _candidates(row, words, index, LONGEST):
+                for at in range(0, len(phrases.count), 1 << 16):
+                    some = phrases.chosen(slice(at, at + (1 << 16)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(row["lang"], len(some)), some, pa.array(phrases.count[at : at + len(some)])], ["lang", "phrase", "n"]
+                        [pa.repeat(row["lang"], len(some.count)), _texts(words, some), pa.array(some.count)], ["lang", "phrase", "n"]
                     )
-                if phrases.words.shape[1] == LONGEST or not len(text):
-                    break
-                phrases = index.extended(phrases, to_left)
-                x, y = phrases.words[:, :2].T if to_left else phrases.words[:, -2:].T
-                phrases, to_left = phrases.chosen(np.isin(x << 32 | y, known)), not to_left
 
-    return shards.select("lang", "words", "sequence", "frequent").mapInArrow(grow, "lang string, phrase string, n bigint")
+    return shards.drop("counts").mapInArrow(name, "lang string, phrase string, n bigint")
+
+
+def _with_frequent(shards: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The shards, each with the fingerprints of its phrases that are known to be frequent; no more than it has words."""
+    if known is None:
+        return shards
+    return shards.join(known.groupBy("shard").agg(F.collect_list("mark").alias("frequent")), "shard")
 
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, f) for all frequent phrases of one to LONGEST words, and (lang, n), the number of all words."""
     given = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
     shards = written(_shards(given), "word-shards")
-    frequent = _pairs(shards).withColumn("f", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("f") >= least_count)
-    frequent = frequent.groupBy("shard").agg(F.collect_list("pair").alias("frequent"))  # no longer than the shard itself
-    longer = _long_phrases(shards.join(frequent, "shard"))
+    known = None
+    for size in range(2, LONGEST):
+        total = _counted(_with_frequent(shards, known), size).withColumn("f", F.sum("n").over(Window.partitionBy("mark")))
+        found = written(total.where(F.col("f") >= least_count).select("shard", "mark"), "frequent-phrases")
+        known = found if known is None else known.unionByName(found)
+    longer = _named(_with_frequent(shards, known))
     words = shards.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))))
     counted = words.unionByName(longer).groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least_count)
     size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1

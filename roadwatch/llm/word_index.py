@@ -39,7 +39,7 @@ class Phrases:
     right: np.ndarray
     count: np.ndarray
 
-    def chosen(self, which: np.ndarray) -> Phrases:
+    def chosen(self, which: np.ndarray | slice) -> Phrases:
         return Phrases(self.words[which], self.left[which], self.right[which], self.count[which])
 
 
