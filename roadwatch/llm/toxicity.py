@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.llm.shared import written
+from roadwatch.llm.words import slices
 
 #: Labelled documents of each class learned from, the ones with the smallest hash of their id.
 TRAINING_DOCUMENTS = 10_000
-#: Words whose log-odds a model keeps, the most telling ones.
-MODEL_WORDS = 50_000
 #: The prior counts as this many documents with each word in either class, and as this many more words, spread as in the whole sample.
 PRIOR_DOCUMENTS, PRIOR_WORDS = 0.5, 2_000
 #: Standard errors by which a word's log-odds must differ from zero.
@@ -144,7 +143,7 @@ def _telling_words(sample: DataFrame) -> DataFrame:
     x, y = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(x / (n["toxic"] + PRIOR_WORDS - x)) - F.log(y / (n["clean"] + PRIOR_WORDS - y))
     telling = counts.select("word", odds.alias("odds"), F.sqrt(1 / x + 1 / y).alias("error"), (F.col("clean") / n["clean"]).alias("share"))
-    return telling.where(F.abs("odds") > TELLING * F.col("error")).orderBy(F.abs("odds").desc(), "word").limit(MODEL_WORDS)
+    return telling.where(F.abs("odds") > TELLING * F.col("error"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -195,7 +194,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("sum", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few texts at a time, so that the words of a whole batch never lie in memory together.
+        for batch in (whole.slice(start, stop - start) for whole in batches for start, stop in slices(whole.column(at))):
             scores, passages = [], []
             for content in batch.column(at).to_pylist():
                 words = words_of(content)
