@@ -27,7 +27,7 @@ def _run_job(*batches):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for reports in batches:
         reports.coalesce(1).write.mode("append").parquet(f"{root}/in")
-        assert main([f"{root}/in", f"{root}/out", f"{root}/checkpoints", "--delay", "30 seconds"]) == 0
+        assert main([f"{root}/in", f"{root}/out", f"{root}/checkpoints", "--delay", "30 seconds", "--keep-open"]) == 0
     return f"{root}/out"
 
 
