@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import enforcement, evidence, quality, registry, revisions, sessions, speed, tracks, traffic, vehicles
+from roadwatch.operators import enforcement, evidence, jams, journeys, quality, registry, repairs, revisions, sessions, speed, tolls, tracks, traffic, vehicles
 from roadwatch.plans import job
 from roadwatch.sources import feed, upsert
 from roadwatch.schema import (
@@ -226,6 +226,28 @@ def fleet_fine_summary(spark, folder):
     return registry.fleet_fine_summary(_r(spark, folder), read_vehicles(spark, folder))
 
 
+# Jams, tolls, journeys and repairs.
+
+def traffic_jams(spark, folder):
+    return jams.traffic_jams(_r(spark, folder))
+
+
+def toll_accounts(spark, folder):
+    return tolls.toll_accounts(_r(spark, folder))
+
+
+def road_journey_times(spark, folder):
+    return journeys.road_journey_times(_r(spark, folder))
+
+
+def public_trip_flows(spark, folder):
+    return journeys.public_trip_flows(_r(spark, folder))
+
+
+def repaired_reports(spark, folder):
+    return repairs.repaired_reports(_r(spark, folder))
+
+
 # Raw feed.
 
 def report_line_validation(spark, folder):
