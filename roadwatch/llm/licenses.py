@@ -23,9 +23,23 @@ PHRASES = [("apache", "apache license"), ("gpl", "general public license"), ("mi
 NOTICES = [
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
+#: Label and wording of full names, too short to miss a word.
+NAMES = [
+    ("agpl", "gnu affero general public license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("cc0", "cc0 1 0"),
+    ("lgpl", "gnu lesser general public license"),
+]
+#: Licenses that a file may name after "SPDX-License-Identifier:".
+IDENTIFIERS = ["agpl", "apache", "bsd", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense"]
 #: Spellings of what a Creative Commons license may add to attribution, and the words before its name that may hold "under".
 CONDITIONS = {
     "nc": ["noncommercial", "non commercial"],
@@ -58,7 +72,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     rows get equal results.
     """
     spark = docs.sparkSession
-    known = [(kind, *x) for kind, all_of_it in (("phrase", PHRASES), ("notice", NOTICES), ("name", _creative_commons())) for x in all_of_it]
+    notices = [*NOTICES, *NAMES, *((label, f"spdx license identifier {label}") for label in IDENTIFIERS)]
+    known = [(kind, *x) for kind, all_of_it in (("phrase", PHRASES), ("notice", notices), ("name", _creative_commons())) for x in all_of_it]
     pairs = [
         (number, label, kind == "phrase", kind == "name", len(words) - 1, at, words[at], words[at + 1])
         for number, (kind, label, wording) in enumerate(known) for words in [wording.split()] for at in range(len(words) - 1)
@@ -80,8 +95,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     diagonals = matches.groupBy(*occurrence, (F.col("word") - F.col("at")).alias("start")).agg(
         F.collect_set("at").alias("votes"), F.bool_or("under").alias("under")
     )
-    whole = F.col("phrase") | F.col("name")
-    diagonals = diagonals.where(~whole | (F.size("votes") == F.col("pairs")) & (F.col("phrase") | F.col("under")))
+    # A short notice would fall below the share with its first missing word.
+    whole = F.col("phrase") | F.col("name") | (F.col("pairs") - 1 < NOTICE_SHARE * F.col("pairs"))
+    diagonals = diagonals.where(~whole | (F.size("votes") == F.col("pairs")) & (~F.col("name") | F.col("under")))
     along = Window.partitionBy("doc_id", "version", "template").orderBy("start")
     apart = whole | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > SHIFT)
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along))

@@ -291,6 +291,32 @@ def test_lines_of_different_documents_are_no_passage(spark):
         assert found[3] in (0, 2) and found[5] in (0, 1)  # a short passage may go unnoticed, but never in part
 
 
+def test_license_names_and_identifiers(spark):
+    expected = {
+        "SPDX-License-Identifier: Apache-2.0": "apache", "// SPDX-License-Identifier: MPL-2.0": "mpl", "Licensed as BSD-3-Clause": "bsd",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense", "CC0 1.0 Universal": "cc0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "epl",
+        "under the terms of the GNU Lesser General Public License as published": "gpl,lgpl",
+        "BSD 2 or 2 clause": "", "the license identifier of MIT": "", "this is free software in the public domain": "",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    r = random.Random(8)
+    texts = [r.choice([" ", "-", "\n"]).join(r.choice(["MIT", "license", "apache", "General", "public", "é"]) for _ in range(r.randrange(60))) for _ in range(80)]
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    found = {row.doc_id: row for row in scan_licenses(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = sorted((at, label) for label, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase)
+        starts = [at for at, _ in places]
+        assert tuple(found[i])[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         "Released under the MIT License. Not the MIT-License? The mit\nlicense!", "GNU General Public License, or general public", "mit é license",
