@@ -9,6 +9,7 @@ import pytest
 from roadwatch.streaming.groups import GROUPS
 from roadwatch.streaming.queries import stream_accidents
 from roadwatch.streaming.replay import read_report_replay, stage_report_replay
+from roadwatch.streaming.vehicles import stream_accident_incidents, stream_consecutive_stop_alerts
 from tests.conftest import reports_df
 
 
@@ -22,6 +23,6 @@ def state_rows(spark, folder, build):
     return max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"])
 
 
-@pytest.mark.parametrize("build", [stream_accidents])
+@pytest.mark.parametrize("build", [stream_accidents, stream_consecutive_stop_alerts, stream_accident_incidents])
 def test_vehicles_share_groups(spark, tmp_path, build):
     assert 0 < state_rows(spark, tmp_path, build) <= GROUPS
