@@ -26,3 +26,15 @@ def state_rows(spark, folder, build):
 @pytest.mark.parametrize("build", [stream_accidents, stream_consecutive_stop_alerts, stream_accident_incidents])
 def test_vehicles_share_groups(spark, tmp_path, build):
     assert 0 < state_rows(spark, tmp_path, build) <= GROUPS
+
+
+def test_a_slice_has_one_file_whatever_the_shuffle(spark, tmp_path):
+    """More shuffle partitions must not mean more files, and so more micro-batches."""
+    reports = reports_df(spark, "\n".join(f"{1000 + k},{k},50,0,1,0,54,86900" for k in range(200)), arrived_step_s=36)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert stage_report_replay(reports, f"{tmp_path}/in") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(glob.glob(f"{tmp_path}/in/part-*.parquet")) == 3  # two slices and the end-of-input marker
+    assert spark.read.parquet(f"{tmp_path}/in").where("not end_marker").count() == 200
