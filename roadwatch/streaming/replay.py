@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from roadwatch.functions.columns import floor_div, micros_of
 from roadwatch.schema import POSITION_REPORT
+from roadwatch.streaming.state import one_partition_per_core
 
 END_MARKER = "end_marker"
 
@@ -137,12 +138,15 @@ def run_to_end(spark: SparkSession, folder: str, start) -> None:
     the second marker is then added and a second run reads it, closing what
     the first left open.  Both runs resume from the queries' checkpoints.
     """
-    for q in start():
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
+    _run(spark, start)
     close_report_replay(spark, folder)
-    for q in start():
+    _run(spark, start)
+
+
+def _run(spark: SparkSession, start) -> None:
+    with one_partition_per_core(spark):
+        running = start()
+    for q in running:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
