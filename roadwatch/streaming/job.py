@@ -31,6 +31,7 @@ from roadwatch.sources.sinks import csv_ready, path_exists, read_csv_result
 from roadwatch.streaming.queries import DEFAULT_DELAY, stream_accidents, stream_avg_speed_fines, stream_speed_fines
 from roadwatch.streaming.replay import MARKER_TIMES, REPLAY_SCHEMA, marker_rows, read_report_replay
 from roadwatch.streaming.sources import read_feed_text, read_report_files
+from roadwatch.streaming.state import one_partition_per_core
 
 # Sink names: one output folder and one checkpoint folder each.
 SPEED_SINK = "speedfines"
@@ -141,7 +142,9 @@ def main(argv: list[str] | None = None) -> int:
 
     def run() -> None:
         stream = with_end(read(spark, args.input), args.checkpoint)
-        await_all(start_traffic_fines_stream(stream, args.output, args.checkpoint, args.delay, processing_time=args.every))
+        with one_partition_per_core(spark):
+            running = start_traffic_fines_stream(stream, args.output, args.checkpoint, args.delay, processing_time=args.every)
+        await_all(running)
 
     run()
     if not args.every and not args.keep_open:
