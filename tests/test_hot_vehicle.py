@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import accident_incidents
+from roadwatch.operators.scans import BLOCK, assign_blocks, with_previous
 from roadwatch.operators.sessions import vehicle_trips, zone_session_summary
 from roadwatch.plans.job import traffic_fines_per_file
 from tests.conftest import reports_df
@@ -59,3 +62,26 @@ def test_a_huge_time_harms_no_other_file(spark):
     assert sorted((r.source_file, r.result, r.time1) for r in found.collect()) == [("a.csv", "avgspeedfines", 0), ("b.csv", "speedfines", HUGE)]
     stops = [f"{HUGE - 90 + 30 * i},1,0,0,1,0,3,5000" for i in range(4)]
     assert [r.n_alerts for r in accident_incidents(reports_df(spark, "\n".join(stops))).collect()]
+
+
+def tasks_of(df, vid):
+    """Partitions that hold the rows of a vehicle once they are dealt out as in a large table."""
+    session, large = df.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: session.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            session.conf.set(k, v)
+        return len({r.p for r in df.where(F.col("vid") == vid).withColumn("p", F.spark_partition_id()).collect()})
+    finally:
+        for k, v in before.items():
+            session.conf.set(k, v)
+
+
+def test_scans_deal_a_shared_id_over_many_tasks(spark):
+    reports = reports_df(spark, "\n".join(f"{i},{i % 20 // 19},50,0,1,0,54,{i}" for i in range(400)))
+    blocked = assign_blocks(reports, ["vid"], "time", rows_per_block=20)
+    scanned = blocked.withColumn("place", F.row_number().over(Window.partitionBy("vid", BLOCK).orderBy("time")))
+    assert tasks_of(scanned, 0) > 2
+    previous = with_previous(blocked, ["vid"], ["time"], ["pos"])
+    times = [i for i in range(400) if i % 20 != 19]
+    assert [r.prev_pos for r in previous.where("vid = 0").orderBy("time").collect()] == [None, *times[:-1]]
