@@ -109,25 +109,19 @@ def stream_dedup_reports(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 def stream_segment_speed_stats(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Per-minute volume, distinct vehicles, mean speed and stops per segment and direction.
 
-    Two chained windowed aggregations: per vehicle within each (segment,
-    minute) first, then per (segment, minute), which gives the exact distinct
-    vehicle count without keeping vehicle sets in state.
+    State has one row for each open (segment, minute), with the set of its
+    vehicles, which a mile of road bounds.  A row for each vehicle as well would
+    take far more room and time than these sets.
     """
     v = stream.where(F.col(END_MARKER) | all_not_null(REPORT_FIELDS)).withColumn("_ts", event_time("time"))
     v = v.withWatermark("_ts", delay)
-    per_vid = v.groupBy("xway", "dir", "seg", F.window("_ts", "60 seconds").alias("_w"), "vid").agg(
-        F.count(F.lit(1)).alias("_n"),
+    g = v.groupBy("xway", "dir", "seg", F.window("_ts", "60 seconds").alias("_w")).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.size(F.collect_set("vid")).cast("long").alias("n_vehicles"),
         F.sum("spd").alias("_spd"),
-        F.count(F.when(F.col("spd") == 0, 1)).alias("_stopped"),
+        F.count(F.when(F.col("spd") == 0, 1)).alias("n_stopped"),
         F.max(END_MARKER).alias("_m"),
     )
-    g = per_vid.groupBy("xway", "dir", "seg", F.col("_w")).agg(
-        F.sum("_n").alias("n_reports"),
-        F.count(F.lit(1)).alias("n_vehicles"),
-        F.sum("_spd").alias("_spd"),
-        F.sum("_stopped").alias("n_stopped"),
-        F.max("_m").alias("_m"),
-    )
     return g.where(~F.col("_m")).select(
         "xway", "dir", "seg",
         floor_div(F.unix_seconds(F.col("_w.start")), 60).alias("minute"),

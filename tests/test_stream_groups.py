@@ -7,7 +7,7 @@ import glob
 import pytest
 
 from roadwatch.streaming.groups import GROUPS
-from roadwatch.streaming.queries import stream_accidents, stream_avg_speed_fines
+from roadwatch.streaming.queries import stream_accidents, stream_avg_speed_fines, stream_segment_speed_stats
 from roadwatch.streaming.replay import read_report_replay, run_to_end, stage_report_replay
 from roadwatch.streaming.state import LEAST_PARTITIONS
 from roadwatch.streaming.vehicles import stream_accident_incidents, stream_consecutive_stop_alerts
@@ -29,6 +29,11 @@ def test_vehicles_share_groups(spark, tmp_path, build):
     assert 0 < state_rows(spark, tmp_path, build) <= GROUPS
 
 
+def test_vehicles_of_a_segment_share_its_row(spark, tmp_path):
+    """300 vehicles in one segment within six minutes, and the end-of-input marker."""
+    assert 0 < state_rows(spark, tmp_path, stream_segment_speed_stats) <= 7
+
+
 def test_a_slice_has_one_file_whatever_the_shuffle(spark, tmp_path):
     """More shuffle partitions must not mean more files, and so more micro-batches."""
     reports = reports_df(spark, "\n".join(f"{1000 + k},{k},50,0,1,0,54,86900" for k in range(200)), arrived_step_s=36)
