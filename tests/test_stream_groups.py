@@ -7,7 +7,7 @@ import glob
 import pytest
 
 from roadwatch.streaming.groups import GROUPS
-from roadwatch.streaming.queries import stream_accidents, stream_avg_speed_fines, stream_segment_speed_stats
+from roadwatch.streaming.queries import stream_accidents, stream_avg_speed_fines, stream_dedup_reports, stream_segment_speed_stats
 from roadwatch.streaming.replay import read_report_replay, run_to_end, stage_report_replay
 from roadwatch.streaming.state import LEAST_PARTITIONS
 from roadwatch.streaming.vehicles import stream_accident_incidents, stream_consecutive_stop_alerts
@@ -24,7 +24,7 @@ def state_rows(spark, folder, build):
     return max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"])
 
 
-@pytest.mark.parametrize("build", [stream_accidents, stream_consecutive_stop_alerts, stream_accident_incidents])
+@pytest.mark.parametrize("build", [stream_accidents, stream_consecutive_stop_alerts, stream_accident_incidents, stream_dedup_reports])
 def test_vehicles_share_groups(spark, tmp_path, build):
     assert 0 < state_rows(spark, tmp_path, build) <= GROUPS
 
@@ -34,6 +34,22 @@ def test_vehicles_of_a_segment_share_its_row(spark, tmp_path):
     assert 0 < state_rows(spark, tmp_path, stream_segment_speed_stats) <= 7
 
 
+def test_copies_within_the_delay_are_one_report(spark, tmp_path):
+    """Made-up reports, one every 10 seconds: copies 20 seconds apart merge, also with a missing field, and 50 seconds apart they do not."""
+    a, b, zero = "100,1,70,0,1,0,54,86900", "100,1,,0,1,0,54,86900", "100,1,0,0,1,0,54,86900"
+    reports = reports_df(spark, "\n".join([a, b, a, b, zero, "101,2,70,0,1,0,54,86900", "102,2,70,0,1,0,54,86900", a]), arrived_step_s=10)
+    stage_report_replay(reports, f"{tmp_path}/in")
+
+    def start():
+        found = stream_dedup_reports(read_report_replay(spark, f"{tmp_path}/in", files_per_batch=1), "30 seconds")
+        sink = found.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck")
+        return [sink.trigger(availableNow=True).start()]
+
+    run_to_end(spark, f"{tmp_path}/in", start)
+    found = spark.read.parquet(f"{tmp_path}/out").where("vid = 1").selectExpr("spd", "minute(arrived) * 60 + second(arrived)").collect()
+    assert sorted(map(tuple, found), key=repr) == [(0, 40), (70, 0), (70, 70), (None, 10)]
+
+
 def test_a_slice_has_one_file_whatever_the_shuffle(spark, tmp_path):
     """More shuffle partitions must not mean more files, and so more micro-batches."""
     reports = reports_df(spark, "\n".join(f"{1000 + k},{k},50,0,1,0,54,86900" for k in range(200)), arrived_step_s=36)
