@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import all_not_null, floor_div, micros_of
@@ -95,6 +95,21 @@ def max_disorder(reports: DataFrame) -> int:
     return int(row[0] or 0)
 
 
+def covering_delay(reports: DataFrame) -> int:
+    """A watermark delay in seconds that loses no report, at least the largest disorder.
+
+    Reports are taken together by the minute in which they arrived, as if each came
+    after the minute's newest.  So the delay may exceed the largest disorder by what
+    report times advance within a minute, and only one row for each minute is sorted.
+    """
+    minutes = reports.groupBy(floor_div(micros_of("arrived"), 60_000_000).alias("_minute")).agg(
+        F.min("time").alias("_oldest"), F.max("time").alias("_newest")
+    )
+    frontier = F.max("_newest").over(Window.orderBy("_minute"))
+    row = minutes.select((frontier - F.col("_oldest")).alias("_behind")).agg(F.max("_behind")).first()
+    return int(row[0] or 0)
+
+
 def simultaneous_positions(reports: DataFrame) -> DataFrame:
     """Vehicle ids reported at two or more places in the same second."""
     valid = reports.where(all_not_null(REPORT_FIELDS))

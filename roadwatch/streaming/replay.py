@@ -63,7 +63,7 @@ def stage_report_replay(reports: DataFrame, folder: str, slice_s: int = 3600) ->
         F.lit(False).alias(END_MARKER),
     )
     # Within a slice, each file covers an equal part of the time.
-    into_slice = micros_of("arrived") - F.col("_slice") * F.lit(slice_s * 1_000_000)
+    into_slice = F.col("_micros") - F.col("_slice") * F.lit(slice_s * 1_000_000)
     slices = _write_in_slice_order(r, "arrived", slice_s, F.floor(into_slice * F.col("_files") / F.lit(slice_s * 1_000_000)), folder)
     marker_rows(spark, MARKER_TIMES[0]).coalesce(1).write.mode("append").parquet(folder)
     return slices
@@ -87,7 +87,7 @@ def _write_in_slice_order(r: DataFrame, time: str, slice_s: int, place: Column,
     micro-batches, follows the rows and the hours covered, not the cluster's settings.
     """
     spark = r.sparkSession
-    sliced = r.withColumn("_slice", floor_div(micros_of(time), slice_s * 1_000_000))
+    sliced = r.withColumn("_micros", micros_of(time)).withColumn("_slice", floor_div("_micros", slice_s * 1_000_000))
     counts = sliced.where("_slice is not null").groupBy("_slice").count().orderBy("_slice").collect()
     files, slices = 0, []
     for s, n in counts:
