@@ -95,18 +95,19 @@ def max_disorder(reports: DataFrame) -> int:
     return int(row[0] or 0)
 
 
-def covering_delay(reports: DataFrame) -> int:
+def covering_delay(reports: DataFrame, slice_s: int = 60) -> int:
     """A watermark delay in seconds that loses no report, at least the largest disorder.
 
-    Reports are taken together by the minute in which they arrived, as if each came
-    after the minute's newest.  So the delay may exceed the largest disorder by what
-    report times advance within a minute, and only one row for each minute is sorted.
+    Reports are taken together by the slice of ``slice_s`` seconds in which they arrived,
+    as if each came after the slice's newest.  So they may come in any order within a
+    slice.  The delay may exceed the largest disorder by what report times advance
+    within a slice, and only one row for each slice is sorted.
     """
-    minutes = reports.groupBy(floor_div(micros_of("arrived"), 60_000_000).alias("_minute")).agg(
+    slices = reports.groupBy(floor_div(micros_of("arrived"), slice_s * 1_000_000).alias("_slice")).agg(
         F.min("time").alias("_oldest"), F.max("time").alias("_newest")
     )
-    frontier = F.max("_newest").over(Window.orderBy("_minute"))
-    row = minutes.select((frontier - F.col("_oldest")).alias("_behind")).agg(F.max("_behind")).first()
+    frontier = F.max("_newest").over(Window.orderBy("_slice"))
+    row = slices.select((frontier - F.col("_oldest")).alias("_behind")).agg(F.max("_behind")).first()
     return int(row[0] or 0)
 
 

@@ -5,6 +5,8 @@ written into a staging folder, each arrival slice in Parquet files of its own,
 and read back with the file stream source, which takes files in the order of
 their modification times, oldest slice first.  All slices are written at once,
 so staging costs one count and one pass over the data whatever its size.
+A large table is staged faster with :func:`stage_bulk_replay`, which needs
+neither a count nor a shuffle, where the watermark delay covers a whole slice.
 
 A bounded input has an end, which a stream does not see.  Two end-of-input
 markers close it: rows flagged ``end_marker`` with an event time far beyond
@@ -38,6 +40,15 @@ MARKER_FIELDS = {"vid": -1, "spd": 0, "xway": 0, "lane": 1, "dir": 0, "seg": 54,
 # Most rows of a staged file, roughly.
 FILE_ROWS = 4_000_000
 
+# Seconds of arrivals in a slice.
+SLICE_S = 3600
+
+# Files that a task of a bulk replay writes at once, enough for the hours of a day.  Spark sorts the rows of further slices.
+OPEN_FILES = 32
+
+# Most slices and bytes of a bulk replay in one micro-batch, roughly.
+BATCH_SLICES, BATCH_BYTES = 4, 256 << 20
+
 REPLAY_SCHEMA = T.StructType(
     [*POSITION_REPORT.fields, T.StructField("arrived", T.TimestampNTZType()), T.StructField(END_MARKER, T.BooleanType())]
 )
@@ -51,17 +62,21 @@ def marker_rows(spark: SparkSession, time_s: int) -> DataFrame:
     ).withColumn("arrived", F.lit("2999-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def stage_report_replay(reports: DataFrame, folder: str, slice_s: int = 3600) -> int:
-    """Write ``reports`` into ``folder`` as arrival slices followed by the first marker.
-
-    Returns the number of slices written.
-    """
-    spark = reports.sparkSession
-    r = reports.select(
+def _unmarked(reports: DataFrame) -> DataFrame:
+    """The reports in the columns of a replay."""
+    return reports.select(
         *[F.col(f.name).cast(f.dataType) for f in POSITION_REPORT.fields],
         F.col("arrived").cast("timestamp_ntz").alias("arrived"),
         F.lit(False).alias(END_MARKER),
     )
+
+
+def stage_report_replay(reports: DataFrame, folder: str, slice_s: int = SLICE_S) -> int:
+    """Write ``reports`` into ``folder`` as arrival slices followed by the first marker.
+
+    Returns the number of slices written.
+    """
+    spark, r = reports.sparkSession, _unmarked(reports)
     # Within a slice, each file covers an equal part of the time.
     into_slice = F.col("_micros") - F.col("_slice") * F.lit(slice_s * 1_000_000)
     slices = _write_in_slice_order(r, "arrived", slice_s, F.floor(into_slice * F.col("_files") / F.lit(slice_s * 1_000_000)), folder)
@@ -69,12 +84,38 @@ def stage_report_replay(reports: DataFrame, folder: str, slice_s: int = 3600) ->
     return slices
 
 
+def stage_bulk_replay(reports: DataFrame, folder: str, slice_s: int = SLICE_S) -> int:
+    """Write ``reports`` into ``folder`` as arrival slices followed by the first marker, in one pass without a shuffle.
+
+    Each task writes its part of a slice into a file of its own, in the slice's
+    folder.  A micro-batch may end within a slice, whose reports come in any
+    order, so the watermark delay has to cover that.  Returns the number of files to
+    read per micro-batch.
+    """
+    spark, most = reports.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    sliced = _unmarked(reports).withColumn("slice", floor_div(micros_of("arrived"), slice_s * 1_000_000)).where("slice is not null")
+    before = spark.conf.get(most)
+    spark.conf.set(most, OPEN_FILES)
+    try:
+        sliced.write.mode("append").partitionBy("slice").option("parquet.block.size", 8 << 20).parquet(folder)
+    finally:
+        spark.conf.set(most, before)
+    fs, path = _file_system(spark, folder)
+    slices = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    slices.sort(key=lambda p: int(p.getName().removeprefix("slice=")))
+    files = [f for p in slices for f in fs.listStatus(p)]
+    _stamp_in_order(fs, files)
+    marker_rows(spark, MARKER_TIMES[0]).coalesce(1).write.mode("append").parquet(folder)
+    size = sum(f.getLen() for f in files)
+    return max(1, min(len(files) * BATCH_SLICES // max(len(slices), 1), len(files) * BATCH_BYTES // max(size, 1)))
+
+
 def close_report_replay(spark: SparkSession, folder: str) -> None:
     """Add the second end-of-input marker, once the stream has consumed everything before it."""
     marker_rows(spark, MARKER_TIMES[1]).coalesce(1).write.mode("append").parquet(folder)
 
 
-def stage_line_replay(lines: DataFrame, folder: str, slice_s: int = 3600) -> int:
+def stage_line_replay(lines: DataFrame, folder: str, slice_s: int = SLICE_S) -> int:
     """Write feed lines into ``folder`` in landing order, each file's lines in one Parquet file."""
     return _write_in_slice_order(lines, "landed", slice_s, F.pmod(F.hash("source_file"), F.col("_files")), folder)
 
@@ -98,22 +139,24 @@ def _write_in_slice_order(r: DataFrame, time: str, slice_s: int, place: Column,
     placed = sliced.join(F.broadcast(numbered), "_slice").withColumn("_file", file).repartitionById(max(files, 1), "_file")
     # Small row groups, so that several tasks can share a file.
     placed.select(r.columns).write.mode("append").option("parquet.block.size", 8 << 20).parquet(folder)
-    _stamp_in_order(spark, folder)
+    # Part numbers follow the slices and the files within them.
+    fs, path = _file_system(spark, folder)
+    parts = [f for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")]
+    _stamp_in_order(fs, sorted(parts, key=lambda f: f.getPath().getName()))
     return len(slices)
 
 
-def _stamp_in_order(spark: SparkSession, folder: str) -> None:
-    """Give the part files of ``folder`` ascending modification times, by which a stream orders them.
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    """The Hadoop file system of a folder, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    Part numbers follow the slices and the files within them.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = {s.getPath().getName(): s for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")}
-    first = min((s.getModificationTime() for s in files.values()), default=0)
-    for i, name in enumerate(sorted(files)):
-        fs.setTimes(files[name].getPath(), first + i, -1)
+
+def _stamp_in_order(fs, files: list) -> None:
+    """Give the files ascending modification times, by which a stream orders them, before those of files still to come."""
+    first = min((f.getModificationTime() for f in files), default=0) - len(files)
+    for i, f in enumerate(files):
+        fs.setTimes(f.getPath(), first + i, -1)
 
 
 def read_report_replay(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
@@ -125,6 +168,16 @@ def read_report_replay(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
+def read_bulk_replay(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The reports staged by :func:`stage_bulk_replay` as a stream, slice after slice."""
+    return (
+        spark.readStream.schema(REPLAY_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
+
+
 def read_line_replay(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
     """The staged feed lines as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
